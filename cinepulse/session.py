@@ -19,6 +19,13 @@ SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+# Runtime settings the jobs set on any session they are given: UTC days, and
+# JSON objects with a repeated key parse with the last value winning.
+RUNTIME_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
 
 def build_session(master: str | None = None, app_name: str = "cinepulse",
                   shuffle_partitions: int | None = None) -> SparkSession:
@@ -37,7 +44,8 @@ def build_session(master: str | None = None, app_name: str = "cinepulse",
 
 def ensure_utc(spark: SparkSession) -> None:
     """Days are UTC calendar days everywhere."""
-    spark.conf.set("spark.sql.session.timeZone", "UTC")
+    for key, value in RUNTIME_SETTINGS.items():
+        spark.conf.set(key, value)
 
 
 def shared_root(spark: SparkSession) -> str:
