@@ -123,42 +123,36 @@ def read_stored(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------------------
 # Late data
 
-def affected_dates(raw: DataFrame, since) -> DataFrame:
-    """Dates whose aggregates rows ingested at or after ``since`` can change.
+def affected_between(new_rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Dates whose aggregates change when ``new_rows`` turn ``before`` into ``after``.
 
     * ``event_date``: the event dates of the new rows;
     * ``cohort``: cohort dates up to seven days before a new row's date that
       contain that row's user;
     * ``cohort_move``: the old and new cohort dates of users whose first start
-      moved because of the new rows.
+      moved.
 
-    The first reason that applies wins; dates outside the stored data's dates
-    are dropped. Everything is joins and group-bys keyed by user or date.
+    The first reason that applies wins; dates without stored rows are
+    dropped. Everything is joins and group-bys keyed by user or date.
     """
-    settled = events.dedupe_events(raw)
-    cutoff = timestamp_lit(since)
-    new = settled.where(F.col("ingested_at") >= cutoff)
-    new_days = new.select("user_id", "event_date").distinct()
+    new_days = new_rows.select("user_id", "event_date").distinct()
 
     def first_start(df):
-        return df.where(F.col("event_type") == F.lit("VIEW_STARTED")).groupBy("user_id") \
-            .agg(F.min("event_date").alias("cohort_date"))
-
-    old_settled = events.dedupe_events(raw.where(F.col("ingested_at") < cutoff))
-    now = first_start(settled)
-    before = first_start(old_settled).withColumnRenamed("cohort_date", "old_cohort")
+        return events.dedupe_events(df).where(F.col("event_type") == F.lit("VIEW_STARTED")) \
+            .groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
 
+    now = first_start(after)
+    old = first_start(before).withColumnRenamed("cohort_date", "old_cohort")
     by_event = new_days.select(F.col("event_date").alias("metric_date"), F.lit(1).alias("prio"))
     by_cohort = (
         new_days.join(now, "user_id")
         .where(F.col("cohort_date").between(F.date_sub("event_date", retention.MAX_DAY), F.col("event_date")))
         .select(F.col("cohort_date").alias("metric_date"), F.lit(2).alias("prio"))
     )
-    moved = now.join(before, "user_id", "full").where(
-        ~F.col("cohort_date").eqNullSafe(F.col("old_cohort")))
+    moved = now.join(old, "user_id", "full").where(~F.col("cohort_date").eqNullSafe(F.col("old_cohort")))
     by_move = moved.select(F.explode(F.array("cohort_date", "old_cohort")).alias("metric_date")) \
         .where(F.col("metric_date").isNotNull()).select("metric_date", F.lit(3).alias("prio"))
-    known = raw.select(F.col("event_date").alias("metric_date")).distinct()
+    known = after.select(F.col("event_date").alias("metric_date")).distinct()
     reasons = F.array(F.lit("event_date"), F.lit("cohort"), F.lit("cohort_move"))
     return (
         by_event.unionByName(by_cohort).unionByName(by_move)
@@ -168,6 +162,13 @@ def affected_dates(raw: DataFrame, since) -> DataFrame:
     )
 
 
+def affected_dates(raw: DataFrame, since) -> DataFrame:
+    """Dates that rows ingested at or after ``since`` can change (see :func:`affected_between`)."""
+    cutoff = timestamp_lit(since)
+    return affected_between(raw.where(F.col("ingested_at") >= cutoff),
+                            raw.where(F.col("ingested_at") < cutoff), raw)
+
+
 def late_event_backfill(spark: SparkSession, tables_dir: str, since, computed_at=config.DEFAULT_COMPUTED_AT,
                         store_dir: str | None = None, serving_dir: str | None = None) -> DataFrame:
     """Find the dates late rows affect and recompute exactly those dates.

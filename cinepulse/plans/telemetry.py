@@ -275,9 +275,9 @@ def evaluate_alert_rules(spark: SparkSession, tables_dir: str, start=START, end=
     """All four rules over the grid: writes the states and groups tables, returns transitions."""
     out_dir = out_dir or run_folder(spark, "alerts")
     states = all_alert_states(spark, tables_dir, start, end, step)
-    states.write.mode("overwrite").parquet(f"{out_dir}/alert_states")
+    states.write.parquet(f"{out_dir}/alert_states")
     stored = spark.read.parquet(f"{out_dir}/alert_states")
-    group_alerts(stored).write.mode("overwrite").parquet(f"{out_dir}/alert_groups")
+    group_alerts(stored).write.parquet(f"{out_dir}/alert_groups")
     return alerts.transitions(stored.select("alertname", "alert_key", "ts", "state"), start, end, step)
 
 

@@ -6,6 +6,8 @@ declared schema, so projections and filters reach the scan.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinepulse import schemas
@@ -16,9 +18,15 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read one stored table with its declared schema."""
+def read_table(spark: SparkSession, tables_dir, name: str) -> DataFrame:
+    """Read one stored table with its declared schema.
+
+    ``tables_dir`` is a folder, or a mapping from table name to a DataFrame
+    (how the streaming jobs hand a landed table to the batch jobs).
+    """
     ensure_utc(spark)
+    if isinstance(tables_dir, Mapping):
+        return tables_dir[name]
     schema = schemas.TABLES.get(name)
     reader = spark.read
     if schema is not None:
