@@ -48,10 +48,13 @@ def daily_summary(events: DataFrame, start, end) -> DataFrame:
     """One row per date with active users, starts, finishes and finish progress.
 
     A single grouped aggregate feeds DAU, average progress and conversion, so
-    the events are scanned and shuffled once for all three.
+    the events are scanned and shuffled once for all three. The range is
+    applied by the date spine rather than a filter, so that a caller feeding
+    the same settled frame to the retention curve gets one shared settling
+    shuffle instead of two.
     """
     per_date = (
-        in_range(events, start, end)
+        events
         .groupBy("event_date")
         .agg(
             F.count_distinct("user_id").alias("dau"),

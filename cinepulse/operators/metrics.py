@@ -18,9 +18,13 @@ def daily_metrics_from(summary: DataFrame, curve: DataFrame, start, end, compute
     range has all five rows even when it had no events.
     """
     values = daily.summary_values(summary)
-    d1 = retention.retention_at(curve, 1, start, end).withColumnRenamed("value", "retention_d1")
-    d7 = retention.retention_at(curve, 7, start, end).withColumnRenamed("value", "retention_d7")
-    wide = values.join(d1, "metric_date").join(d7, "metric_date")
+    days = curve.where(F.col("day_number").isin(1, 7)).groupBy(F.col("cohort_date").alias("metric_date")).agg(
+        F.max(F.when(F.col("day_number") == 1, F.col("retention_rate"))).alias("retention_d1"),
+        F.max(F.when(F.col("day_number") == 7, F.col("retention_rate"))).alias("retention_d7"))
+    wide = values.join(days, "metric_date", "left").select(
+        "metric_date", "dau", "avg_finish_progress", "view_conversion",
+        F.coalesce("retention_d1", F.lit(0.0)).alias("retention_d1"),
+        F.coalesce("retention_d7", F.lit(0.0)).alias("retention_d7"))
     long = wide.unpivot(
         "metric_date",
         [F.col("dau").alias("DAU"),
@@ -41,8 +45,11 @@ def daily_metrics_from(summary: DataFrame, curve: DataFrame, start, end, compute
 
 
 def daily_metrics(settled: DataFrame, start, end, computed_at) -> DataFrame:
-    summary = daily.daily_summary(settled, start, end)
-    curve = retention.retention_curve(settled, start, end)
+    """Both halves read the same settled rows, bounded at ``end + 7`` days."""
+    from cinepulse.functions.dates import date_lit
+    bounded = settled.where(F.col("event_date") <= F.date_add(date_lit(end), retention.MAX_DAY))
+    summary = daily.daily_summary(bounded, start, end)
+    curve = retention.retention_curve(bounded, start, end)
     return daily_metrics_from(summary, curve, start, end, computed_at)
 
 
