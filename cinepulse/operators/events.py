@@ -57,4 +57,4 @@ def lookup_events(settled: DataFrame, event_ids: Iterable[str]) -> DataFrame:
 
 def lookup_events_by_table(settled: DataFrame, ids: DataFrame) -> DataFrame:
     """Like :func:`lookup_events` for an id list too large to inline: a semi join."""
-    return settled.join(ids.select("event_id").distinct(), "event_id", "left_semi")
+    return settled.join(ids.select("event_id").distinct(), "event_id", "left_semi").select(*settled.columns)
