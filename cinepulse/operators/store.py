@@ -43,12 +43,22 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def append(df: DataFrame, path: str, partition_col: str, sort_cols: list[str] | None = None) -> None:
-    """Append rows, clustered by date and sorted within each date for data skipping."""
-    out = df.repartition(partition_col)
+def _cluster(df: DataFrame, partition_col: str, sort_cols: list[str] | None, spread: int) -> DataFrame:
+    """Cluster rows by date for the write; ``spread`` > 1 splits each date over that many
+    tasks (and files) by a hash of the sort key, so one large date never lands in one task."""
+    if spread > 1 and sort_cols:
+        out = df.repartition(partition_col, F.pmod(F.xxhash64(*[F.col(c) for c in sort_cols]), F.lit(spread)))
+    else:
+        out = df.repartition(partition_col)
     if sort_cols:
         out = out.sortWithinPartitions(*sort_cols)
-    out.write.mode("append").partitionBy(partition_col).parquet(path)
+    return out
+
+
+def append(df: DataFrame, path: str, partition_col: str, sort_cols: list[str] | None = None,
+           spread: int = 1) -> None:
+    """Append rows, clustered by date and sorted within each date for data skipping."""
+    _cluster(df, partition_col, sort_cols, spread).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def _register(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> str:
@@ -62,7 +72,7 @@ def _register(spark: SparkSession, path: str, schema: StructType, partition_col:
 
 
 def replace_dates(spark: SparkSession, new_rows: DataFrame, path: str, partition_col: str,
-                  dates, sort_cols: list[str] | None = None) -> None:
+                  dates, sort_cols: list[str] | None = None, spread: int = 1) -> None:
     """Make each listed date of the table at ``path`` hold exactly its rows in ``new_rows``.
 
     Other dates are untouched. A listed date without new rows ends up with no
@@ -76,16 +86,14 @@ def replace_dates(spark: SparkSession, new_rows: DataFrame, path: str, partition
     schema = staged.schema
     if not table_exists(spark, path):
         if present:
-            append(staged, path, partition_col, sort_cols)
+            append(staged, path, partition_col, sort_cols, spread)
         return
     columns = [f for f in schema.fields if f.name != partition_col] + [schema[partition_col]]
     ordered = StructType(columns)
     name = _register(spark, path, ordered, partition_col)
     try:
         if present:
-            out = staged.select(*[f.name for f in ordered.fields]).repartition(partition_col)
-            if sort_cols:
-                out = out.sortWithinPartitions(*sort_cols)
+            out = _cluster(staged.select(*[f.name for f in ordered.fields]), partition_col, sort_cols, spread)
             view = f"{name}_new"
             out.createOrReplaceTempView(view)
             spark.sql(

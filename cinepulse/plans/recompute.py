@@ -203,12 +203,14 @@ def purge_user_events(spark: SparkSession, tables_dir: str, user_id: str, date,
     fact_dir = fact_dir or f"{base}/movie_events_raw"
     store_dir = store_dir or f"{base}/aggregates"
     if not store.table_exists(spark, fact_dir):
-        store.append(raw_events(spark, tables_dir), fact_dir, "event_date", schemas.EVENT_KEY)
+        store.append(raw_events(spark, tables_dir), fact_dir, "event_date", schemas.EVENT_KEY,
+                     config.FACT_FILES_PER_DATE)
     fact = store.read_or_empty(spark, fact_dir, schemas.RAW_EVENT)
     before = fact.where((F.col("user_id") == F.lit(user_id)) & (F.col("event_type") == F.lit("VIEW_STARTED")))
     old_cohort = before.agg(F.min("event_date")).first()[0]
     remaining = fact.where(F.col("event_date") == date_lit(day)).where(F.col("user_id") != F.lit(user_id))
-    store.replace_dates(spark, remaining, fact_dir, "event_date", [day], schemas.EVENT_KEY)
+    store.replace_dates(spark, remaining, fact_dir, "event_date", [day], schemas.EVENT_KEY,
+                        config.FACT_FILES_PER_DATE)
     fact = store.read_or_empty(spark, fact_dir, schemas.RAW_EVENT)
     after = fact.where((F.col("user_id") == F.lit(user_id)) & (F.col("event_type") == F.lit("VIEW_STARTED")))
     new_cohort = after.agg(F.min("event_date")).first()[0]
