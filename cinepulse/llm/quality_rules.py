@@ -16,11 +16,11 @@ from cinepulse.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
-#: Character classes of the first histogram; a last one takes all other characters.
-CHARACTER_CLASSES = ("[a-z]+", "[A-Z]+", "[^\\x00-\\x7F]+", "[0-9]+", r"[\x20\x09-\x0D]+", "[.,;:!?'\"()-]+")
+#: Character classes of the first histogram, besides white space and all other characters.
+CHARACTER_CLASSES = ("[A-Za-z]+", "[^\\x00-\\x7F]+", "[.,;:!?'\"()-]+")
 
 #: Words of the second histogram; a last bin takes all others.
-COMMON_WORDS = 30
+COMMON_WORDS = 12
 
 #: Fewer words fail outright.
 LEAST_WORDS = 50
@@ -33,7 +33,7 @@ JUDGED_WORDS = 100
 
 #: Largest distances (0 to 1) from the references that pass.
 MOST_CHARACTER_DISTANCE = 0.25
-MOST_WORD_DISTANCE = 0.35
+MOST_WORD_DISTANCE = 0.28
 
 
 def let(value: Column, body) -> Column:
@@ -44,16 +44,19 @@ def let(value: Column, body) -> Column:
 def repeated_words(words: Column) -> Column:
     """Words that lie in a window of three that occurs at least twice in the text."""
     windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda k: F.xxhash64(F.get(words, k), F.get(words, k + 1), F.get(words, k + 2)))
+    repeats = lambda hashes: let(F.sort_array(hashes), lambda s: F.array_distinct(F.filter(s, lambda h, k: F.coalesce(F.get(s, k + 1) == h, F.lit(False)))))
+    twice = lambda hashes: F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeats(hashes)).otherwise(F.array().cast("array<bigint>"))
 
-    def covered(hashes: Column) -> Column:
-        placed = F.sort_array(F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k"))))
+    def covered(hashes: Column, again: Column) -> Column:
+        placed = F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k")))
+        few = F.transform(F.filter(placed, lambda x: F.array_contains(again, x["h"])), lambda x: x["k"])
         same = lambda all_, x, k: F.coalesce(F.get(all_, k)["h"] == x["h"], F.lit(False))
-        again = let(placed, lambda p: F.transform(F.filter(p, lambda x, k: same(p, x, k - 1) | same(p, x, k + 1)), lambda x: x["k"]))
+        many = let(F.sort_array(placed), lambda p: F.transform(F.filter(p, lambda x, k: same(p, x, k - 1) | same(p, x, k + 1)), lambda x: x["k"]))
         new = lambda at: F.transform(at, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - x, F.lit(3))))
-        total = F.aggregate(let(F.sort_array(again), new), F.lit(0), lambda a, x: a + x)
-        return F.when(F.size(F.array_distinct(hashes)) == F.size(hashes), 0).otherwise(total)
+        starts = F.when(F.size(again) <= 64, few).otherwise(F.sort_array(many))  # the second way does not slow down with their number
+        return F.when(F.size(again) == 0, 0).otherwise(F.aggregate(let(starts, new), F.lit(0), lambda a, x: a + x))
 
-    return F.when(F.size(words) < 4, 0).otherwise(let(windows, covered))
+    return F.when(F.size(words) < 4, 0).otherwise(let(windows, lambda hashes: let(twice(hashes), lambda again: covered(hashes, again))))
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
@@ -90,9 +93,9 @@ def word_references(docs: DataFrame) -> DataFrame:
 
 def divergence(counts: Column, usual: Column) -> Column:
     """Jensen-Shannon distance (0 to 1) of a histogram of counts from a list of shares; null without counts."""
-    total = F.aggregate(counts, F.lit(0.0), lambda a, x: a + x)
     part = lambda p, q: F.when(p > 0, p * F.log2(2 * p / (p + q))).otherwise(0.0)
-    terms = F.zip_with(let(total, lambda n: F.transform(counts, lambda c: F.try_divide(c, n))), usual, lambda p, q: part(p, q) + part(q, p))
+    shares = lambda c: let(F.aggregate(c, F.lit(0.0), lambda a, x: a + x), lambda n: F.transform(c, lambda x: F.try_divide(x, n)))
+    terms = F.zip_with(let(counts, shares), usual, lambda p, q: part(p, q) + part(q, p))
     return F.sqrt(F.greatest(F.lit(0.0), F.aggregate(terms, F.lit(0.0), lambda a, x: a + x) / 2))
 
 
@@ -106,6 +109,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     references = small_side(stored(word_references(docs), "word-references"))
     text, known = F.coalesce("text", F.lit("")), F.coalesce("common", F.array().cast("array<string>"))
     sizes = [F.length(text) - F.length(F.regexp_replace(text, c, "")) for c in CHARACTER_CLASSES]
+    sizes.append(F.length(text) - F.col("word_chars").cast("int"))
     classes = let(F.array(*sizes), lambda s: F.concat(s, F.array(F.length(text) - F.aggregate(s, F.lit(0), lambda a, x: a + x))))
     usual = lambda words: F.concat(
         F.transform(known, lambda c: F.size(F.filter(words, lambda w: w == c))), F.array(F.col("n_words").cast("int") - F.size(words)))
@@ -115,7 +119,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         .withColumn("word_distance", divergence(let(F.filter(plain(F.col("__words")), lambda w: F.array_contains(known, w)), usual), F.col("usual_words")))
         .drop("text", "__words", "common", "usual_words"), "text-measures")
 
-    sums = [F.sum(F.col("characters")[k]) for k in range(len(CHARACTER_CLASSES) + 1)]
+    sums = [F.sum(F.col("characters")[k]) for k in range(len(CHARACTER_CLASSES) + 2)]
     characters = measured.groupBy("language").agg(F.array(*sums).alias("sums")).select(
         "language", let(F.aggregate("sums", F.lit(0).cast("long"), lambda a, x: a + x), lambda n: F.transform("sums", lambda s: F.try_divide(s, n))).alias("usual_characters"))
     few = small_side(stored(characters, "character-references"))
