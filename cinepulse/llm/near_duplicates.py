@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinepulse.llm.spread import stored
+from cinepulse.llm.spread import small_side, stored
 from cinepulse.sources.tables import read_table
 
 WORDS = 5
@@ -109,20 +109,23 @@ def candidates(docs: DataFrame) -> DataFrame:
     ``docs`` has a row for each distinct shingle set, with its ``paths`` and ``sketch``. Groups of similar
     documents that no branching can part are held together by the links to each node's first member.
     """
-    nodes, pairs = docs.select("doc_id", "sketch", F.explode("paths").alias("path")), []
+    sketches = docs.select("doc_id", "sketch")
+    nodes, pairs = docs.select("doc_id", F.posexplode("paths").alias("tree", "path")), []
     for level in range(len(LEVELS)):
-        members = nodes.withColumn("node", F.col("path")[level])
-        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("doc_id", "sketch")).alias("first")).where("size > 1")
-        met = stored(members.join(sizes, "node"), "tree-nodes")
+        members = nodes.select("doc_id", "tree", F.col("path")[level].alias("node"))
+        sizes = members.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("doc_id").alias("first")).where("size > 1")
+        met = stored(members.join(sizes, "node").join(sketches, "doc_id"), "tree-nodes")
         small, large = met.where(F.col("size") <= SMALL_NODE), met.where(F.col("size") > SMALL_NODE)
         inside = small.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("all"))
         later = lambda a, k: F.filter(F.slice("all", k + 2, SMALL_NODE), lambda b: _alike(a["sketch"], b["sketch"]))
         linked = F.flatten(F.transform("all", lambda a, k: F.transform(later(a, k), lambda b: F.struct(a["doc_id"].alias("a"), b["doc_id"].alias("b")))))
         pairs.append(inside.select(F.explode(linked).alias("pair")).select("pair.*"))
-        pairs.append(large.where(_alike(F.col("sketch"), F.col("first.sketch"))).select(F.col("first.doc_id").alias("a"), F.col("doc_id").alias("b")))
+        firsts = large.where("doc_id = first").select("node", F.col("first").alias("a"), F.col("sketch").alias("first_sketch"))
+        pairs.append(large.join(firsts, "node").where(_alike(F.col("sketch"), F.col("first_sketch"))).select("a", F.col("doc_id").alias("b")))
         if large.isEmpty():
             break
-        nodes = large.select("doc_id", "sketch", "path")
+        paths = docs.select("doc_id", "paths")
+        nodes = large.select("doc_id", "tree").join(paths, "doc_id").select("doc_id", "tree", F.col("paths")[F.col("tree")].alias("path"))
     return reduce(DataFrame.union, pairs).where("a < b").distinct()
 
 
@@ -181,7 +184,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "paths", "sketch")).alias("first"))
     classes = stored(classes, "distinct-sets")
     pairs = stored(candidates(classes.select("first.*")), "candidate-pairs")
-    compared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    compared = small_side(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared"), 500_000)
     sets = stored(shingle_sets(docs.join(compared, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingle-sets")
 
     links = stored(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), sets), "links")
