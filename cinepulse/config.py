@@ -29,6 +29,3 @@ SERVICE_JOBS = ["producer", "aggregation-service", "export-service"]
 
 # Consumer group that loads the event topic into the fact table.
 EVENT_CONSUMER_GROUP = "clickhouse-movie-events"
-
-# Files (and write tasks) per event date when appending to the fact table.
-FACT_FILES_PER_DATE = 8

@@ -39,7 +39,7 @@ def cumulative(counts: DataFrame, keys: list[str], start, end, step_seconds: int
     """
     s0 = F.unix_micros(timestamp_lit(start))
     e_k = F.floor((F.unix_micros(timestamp_lit(end)) - s0) / F.lit(step_seconds * MICROS)).cast("bigint")
-    firsts = counts.groupBy(*keys).agg(F.min("_k").alias("_k0"))
+    firsts = counts.groupBy(*keys).agg(F.min("_k").alias("_k0")).where(F.col("_k0") <= e_k)
     steps = firsts.select(*keys, F.explode(F.sequence("_k0", e_k)).alias("_k"))
     filled = steps.join(counts, [*keys, "_k"], "left").fillna(0, subset=["n"])
     w = Window.partitionBy(*keys).orderBy("_k").rowsBetween(Window.unboundedPreceding, 0)
@@ -57,7 +57,7 @@ def _in_grid(log: DataFrame, start, end) -> DataFrame:
 def request_counters(log: DataFrame, start, end, step_seconds: int) -> DataFrame:
     keys = [*SERIES, "status"]
     counts = (
-        _in_grid(distinct_requests(log), start, end)
+        distinct_requests(_in_grid(log, start, end))
         .withColumn("status", F.col("status").cast("string"))
         .groupBy(*keys, _step_index(F.col("ts"), start, step_seconds).alias("_k"))
         .agg(F.count(F.lit(1)).alias("n"))
@@ -74,7 +74,7 @@ def error_types(status: Column, exception: Column) -> Column:
 def error_counters(log: DataFrame, start, end, step_seconds: int) -> DataFrame:
     keys = [*SERIES, "error_type"]
     counts = (
-        _in_grid(distinct_requests(log), start, end)
+        distinct_requests(_in_grid(log, start, end))
         .select(*SERIES, "ts", F.explode(error_types(F.col("status"), F.col("exception_type"))).alias("error_type"))
         .groupBy(*keys, _step_index(F.col("ts"), start, step_seconds).alias("_k"))
         .agg(F.count(F.lit(1)).alias("n"))
@@ -85,7 +85,7 @@ def error_counters(log: DataFrame, start, end, step_seconds: int) -> DataFrame:
 def latency_histogram(log: DataFrame, start, end, step_seconds: int) -> DataFrame:
     """Cumulative ``le`` buckets; every bucket series starts with the base series."""
     per_step = (
-        _in_grid(distinct_requests(log), start, end)
+        distinct_requests(_in_grid(log, start, end))
         .groupBy(*SERIES, _step_index(F.col("ts"), start, step_seconds).alias("_k"))
         .agg(*[
             F.count_if(F.lit(True) if le == "+Inf" else F.col("duration_seconds") <= F.lit(float(le)))

@@ -43,22 +43,16 @@ def materialise(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def _cluster(df: DataFrame, partition_col: str, sort_cols: list[str] | None, spread: int) -> DataFrame:
-    """Cluster rows by date for the write; ``spread`` > 1 splits each date over that many
-    tasks (and files) by a hash of the sort key, so one large date never lands in one task."""
-    if spread > 1 and sort_cols:
-        out = df.repartition(partition_col, F.pmod(F.xxhash64(*[F.col(c) for c in sort_cols]), F.lit(spread)))
-    else:
-        out = df.repartition(partition_col)
-    if sort_cols:
-        out = out.sortWithinPartitions(*sort_cols)
-    return out
-
-
-def append(df: DataFrame, path: str, partition_col: str, sort_cols: list[str] | None = None,
-           spread: int = 1) -> None:
+def _cluster(df: DataFrame, partition_col: str, sort_cols: list[str] | None) -> DataFrame:
+    """Deal rows to write tasks by ranges of date and sort key: a large date is split over as many
+    tasks as its size needs, and stays sorted."""
+    order = [partition_col, *(sort_cols or [])]
+    return df.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def append(df: DataFrame, path: str, partition_col: str, sort_cols: list[str] | None = None) -> None:
     """Append rows, clustered by date and sorted within each date for data skipping."""
-    _cluster(df, partition_col, sort_cols, spread).write.mode("append").partitionBy(partition_col).parquet(path)
+    _cluster(df, partition_col, sort_cols).write.mode("append").partitionBy(partition_col).parquet(path)
 
 
 def _register(spark: SparkSession, path: str, schema: StructType, partition_col: str) -> str:
@@ -72,7 +66,7 @@ def _register(spark: SparkSession, path: str, schema: StructType, partition_col:
 
 
 def replace_dates(spark: SparkSession, new_rows: DataFrame, path: str, partition_col: str,
-                  dates, sort_cols: list[str] | None = None, spread: int = 1) -> None:
+                  dates, sort_cols: list[str] | None = None) -> None:
     """Make each listed date of the table at ``path`` hold exactly its rows in ``new_rows``.
 
     Other dates are untouched. A listed date without new rows ends up with no
@@ -86,20 +80,16 @@ def replace_dates(spark: SparkSession, new_rows: DataFrame, path: str, partition
     schema = staged.schema
     if not table_exists(spark, path):
         if present:
-            append(staged, path, partition_col, sort_cols, spread)
+            append(staged, path, partition_col, sort_cols)
         return
     columns = [f for f in schema.fields if f.name != partition_col] + [schema[partition_col]]
     ordered = StructType(columns)
     name = _register(spark, path, ordered, partition_col)
     try:
         if present:
-            out = _cluster(staged.select(*[f.name for f in ordered.fields]), partition_col, sort_cols, spread)
-            view = f"{name}_new"
-            out.createOrReplaceTempView(view)
-            spark.sql(
-                f"INSERT OVERWRITE TABLE {name} PARTITION (`{partition_col}`) SELECT * FROM {view}"
-            )
-            spark.catalog.dropTempView(view)
+            out = _cluster(staged.select(*[f.name for f in ordered.fields]), partition_col, sort_cols)
+            # The option holds whatever the session's own overwrite mode is: only dates with rows are replaced.
+            out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(partition_col).parquet(path)
         empty = [d for d in listed if d not in present]
         if empty:
             nothing = f"{name}_empty"
@@ -127,7 +117,3 @@ def upsert(spark: SparkSession, new_rows: DataFrame, path: str, key: list[str],
     kept = current.join(staged.select(*key), key, "left_anti")
     merged = materialise(kept.unionByName(staged.select(*schema.fieldNames())))
     replace_dates(spark, merged, path, partition_col, dates)
-
-
-def today_utc() -> dt.date:
-    return dt.datetime.now(dt.timezone.utc).date()

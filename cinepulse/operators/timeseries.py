@@ -45,6 +45,12 @@ def series(samples: DataFrame, metrics: list[str] | None = None) -> DataFrame:
     )
 
 
+def _visible(keyed: DataFrame, start, end, seconds: int) -> DataFrame:
+    """Samples that some step of the grid can see; the bounds reach the scan."""
+    since = timestamp_lit(start) - F.expr(f"INTERVAL '{int(seconds)}' SECOND")
+    return keyed.where((F.col("ts") >= since) & (F.col("ts") <= timestamp_lit(end)))
+
+
 def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
@@ -56,6 +62,7 @@ def as_of(keyed: DataFrame, start, end, step_seconds: int, lookback_seconds: int
     ``t <= ts + lookback``; its steps are exploded from that bounded interval,
     so output rows are produced directly without a join.
     """
+    keyed = _visible(keyed, start, end, lookback_seconds)
     s0 = _micros(timestamp_lit(start))
     e0 = _micros(timestamp_lit(end))
     step = F.lit(step_seconds * MICROS)
@@ -99,6 +106,7 @@ def increase(keyed: DataFrame, start, end, step_seconds: int, range_seconds: int
 
     No row where the range holds fewer than two samples.
     """
+    keyed = _visible(keyed, start, end, range_seconds)
     w = Window.partitionBy("series_key").orderBy("ts")
     prev = F.lag("value").over(w)
     step_inc = F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev) \
@@ -161,7 +169,7 @@ def histogram_quantiles(bucket_rates: DataFrame, group: list[str], quantiles: li
     previous bound; in the ``+Inf`` bucket the highest finite bound is
     returned; a total of 0 gives NaN.
     """
-    per = bucket_rates.groupBy(*group, "ts").agg(
+    per = bucket_rates.where(le_value(F.col("le")).isNotNull()).groupBy(*group, "ts").agg(
         F.array_sort(F.collect_list(F.struct(le_value(F.col("le")).alias("le"),
                                              F.col("value").alias("rate")))).alias("b"))
     out = []

@@ -34,9 +34,9 @@ def latest_retention_cohorts(df: DataFrame) -> DataFrame:
 
 
 def newest_run(df: DataFrame, date_col: str) -> DataFrame:
-    """Rows of each date's newest run (greatest ``computed_at`` of that date)."""
+    """Rows of each date's newest run (greatest ``computed_at`` of that date); repeated rows count once."""
     newest = F.max("computed_at").over(Window.partitionBy(date_col))
-    return df.withColumn("_newest", newest).where(F.col("computed_at") == F.col("_newest")).drop("_newest")
+    return df.withColumn("_newest", newest).where(F.col("computed_at") == F.col("_newest")).drop("_newest").distinct()
 
 
 def upsert_winners(versions: DataFrame, key: list[str], order: list[Column]) -> DataFrame:

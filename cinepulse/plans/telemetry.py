@@ -314,6 +314,14 @@ def sli_report(spark: SparkSession, tables_dir: str, start=START, end=END, step=
     return joined.select("ts", "name", "value", "slo", "failure_threshold", "comparison", passed.alias("passed"))
 
 
+def sli_verdict(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
+    """Overall verdict per step: passed only if every indicator is, with the names of those that are not."""
+    failed = F.collect_set(F.when(~F.col("passed"), F.col("name")))
+    names = F.array(*[F.lit(name) for name, *_ in SLI_SPECS])
+    steps = sli_report(spark, tables_dir, start, end, step).groupBy("ts").agg(failed.alias("failed"))
+    return steps.select("ts", (F.size("failed") == 0).alias("passed"), F.array_intersect(names, "failed").alias("failures"))
+
+
 # --- dashboards -----------------------------------------------------------
 
 def service_dashboard(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:

@@ -45,6 +45,9 @@ RAW_EVENT = StructType(
 )
 RAW_EVENT_COLUMNS = [f.name for f in RAW_EVENT.fields]
 
+# A fact row as ingest stores it, with the post or topic record it came from.
+STORED_EVENT = StructType([*RAW_EVENT.fields, StructField("source_id", StringType())])
+
 EVENT_MESSAGE = StructType([
     StructField("partition", IntegerType()),
     StructField("offset", LongType()),

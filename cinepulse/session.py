@@ -51,8 +51,9 @@ def ensure_utc(spark: SparkSession) -> None:
 def shared_root(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    When the setting is absent (a bare local session) a fresh folder is made
-    and registered as the checkpoint folder, so later calls agree.
+    When the setting is absent in a local session, a fresh folder is made and
+    registered as the checkpoint folder, so later calls agree. On a cluster,
+    where executors would not see that folder, its absence is an error.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if root:
@@ -61,6 +62,8 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise ValueError("spark.checkpoint.dir must name a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="cinepulse-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir().rstrip("/")
