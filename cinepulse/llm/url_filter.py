@@ -55,10 +55,10 @@ def with_template(pages: DataFrame) -> DataFrame:
     """Add ``template``: the path with the segments that vary on its host as ``*``."""
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
     places = pages.select("host", F.posexplode(segments).alias("depth", "segment")).groupBy("host", "depth", "segment").count()
-    at_depth = Window.partitionBy("host", "depth")
+    totals = places.groupBy("host", "depth").agg(F.sum("count").alias("total"))
     fixed = (
-        places.withColumn("total", F.sum("count").over(at_depth))
-        .where((F.col("count") >= FIXED_PAGES) & (F.col("count") >= FIXED_SHARE * F.col("total")))
+        places.where(F.col("count") >= FIXED_PAGES).join(totals, ["host", "depth"])
+        .where(F.col("count") >= FIXED_SHARE * F.col("total"))
         .groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("fixed"))
     )
     template = F.transform(segments, lambda s, k: F.when(F.array_contains("fixed", F.concat_ws("/", k, s)), s).otherwise("*"))
