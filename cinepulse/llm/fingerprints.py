@@ -50,14 +50,15 @@ def fingerprint(digests: Column) -> Column:
 
 def _peeled(pairs: DataFrame, attempt: int) -> DataFrame:
     """Subtract and peel the tables of ``left`` and ``right`` for each ``pair``: ``differing`` digests, and
-    ``cells`` that could not be resolved. All rounds run within one stage, as a pair's cells lie together."""
+    ``cells`` that could not be resolved. ``pairs`` are partitioned by
+    pair, so all rounds run within one stage."""
     size = F.size("left") + F.size("right")
     cells = F.lit(PART_CELLS) if attempt == 0 else F.greatest(F.lit(PART_CELLS), F.ceil(size * 0.6 * 2 ** (attempt - 1)).cast("int"))
     signed = lambda side, n: F.transform(side, lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n")))
     entry = lambda at, n, digest, check: F.struct(at.cast("long").alias("at"), n.alias("n"), digest.alias("digest"), check.alias("check"))
     check = lambda digest: F.xxhash64(digest, F.lit("check"))
     table = (
-        pairs.repartition("pair").withColumn("cells", cells).select("pair", "cells", F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("d"))
+        pairs.withColumn("cells", cells).select("pair", "cells", F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("d"))
         .select("pair", "cells", F.explode(F.array(*[entry(cell(F.col("d.digest"), p, F.col("cells"), attempt), F.col("d.n"), F.col("d.digest"), check(F.col("d.digest"))) for p in range(3)])).alias("e"))
     )
     for turn in range(ROUNDS + 1):
@@ -79,14 +80,14 @@ def differing_passages(pairs: DataFrame) -> DataFrame:
     The first attempt subtracts tables of the fingerprints' size; pairs that cannot be peeled get larger
     and larger ones until all can. Pairs without any difference have no row.
     """
-    left, done = pairs, []
+    left, done = pairs.repartition("pair"), []
     for attempt in count():
         peeled = stored(_peeled(left, attempt), "peeled")
         done.append(peeled.where("unresolved = 0").select("pair", "differing"))
         failed = peeled.where("unresolved > 0").select("pair")
         if failed.isEmpty():
             return reduce(DataFrame.union, done)
-        left = left.join(failed, "pair")
+        left = left.join(failed.hint("merge"), "pair")  # keeps each pair's rows together
 
 
 def following(docs: DataFrame) -> DataFrame:
