@@ -68,7 +68,7 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
 
     store, path = fs.FileSystem.from_uri(folder)
     store.create_dir(path)
-    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id", "text")
+    ordered = docs.select(F.col("doc_id").cast("long"), "text").repartitionByRange("doc_id")
     parts = ordered.sortWithinPartitions("doc_id", "text").mapInArrow(write, "part long, name string, width long, docs long, tokens long")
     parts.write.parquet(f"{folder}/parts")
     return docs.sparkSession.read.parquet(f"{folder}/parts")

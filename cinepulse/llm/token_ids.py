@@ -9,7 +9,7 @@ from functools import cache
 import numpy as np
 
 #: Distinct words whose ids each Python worker remembers; later new words are encoded each time.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 
 #: New words encoded in one call.
 WORDS_PER_CALL = 500
@@ -60,12 +60,20 @@ class TextEncoder:
                 found.update((w, self.whole(w)) for w in part)
         return found
 
+    def new_words(self, words: set[str]) -> dict[str, bytes]:
+        """Ids of words not met before. A full stop or comma after a letter is a token of its own."""
+        ended = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        stems = {*(words - ended.keys()), *ended.values()} - self.known.keys()
+        new = self.encode_words(list(stems))
+        mark = {c: self.whole(c) for c in ".,"} if ended else {}
+        return new | {w: (self.known.get(s) or new[s]) + mark[w[-1]] for w, s in ended.items()}
+
     def encode(self, texts: list[str | None]) -> list[bytes]:
         """Each text's ids as little-endian unsigned 32-bit integers; null is an empty text."""
         texts = [t or "" for t in texts]
         whole = [bool(CONTROL_SPACE.search(t)) or any(s in t for s in self.special) for t in texts]
         split = [[] if w else self.words(t) for t, w in zip(texts, whole, strict=True)]
-        new = self.encode_words(list(set().union(*split) - self.known.keys()))
+        new = self.new_words(set().union(*split) - self.known.keys())
         if len(self.known) + len(new) <= REMEMBERED_WORDS:
             self.known |= new
             ids = self.known.__getitem__
