@@ -10,7 +10,6 @@ the write never reads the folder it overwrites.
 
 from __future__ import annotations
 
-import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
