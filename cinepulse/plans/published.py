@@ -243,7 +243,7 @@ FROM ({LATEST_DAILY_METRICS_SQL}) l WHERE metric_name = 'VIEW_CONVERSION'
 """
 
 TOP_MOVIES_TODAY_SQL = """
-SELECT rank, movie_id, views FROM agg_top_movies_daily
+SELECT DISTINCT rank, movie_id, views FROM agg_top_movies_daily
 WHERE metric_date = (SELECT max(metric_date) FROM agg_top_movies_daily)
   AND computed_at = (SELECT max(computed_at) FROM agg_top_movies_daily
                      WHERE metric_date = (SELECT max(metric_date) FROM agg_top_movies_daily))
