@@ -42,7 +42,11 @@ class TextEncoder:
         self.known: dict[str, bytes] = {}
 
     def whole(self, text: str) -> bytes:
-        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return self.each([text])[0]
+
+    def each(self, texts: list[str]) -> list[bytes]:
+        """Ids of whole texts, without working out where each token lies in them."""
+        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
 
     def encode_words(self, words: list[str]) -> dict[str, bytes]:
         """Ids of distinct words: many are encoded in one call, with a marker word between them."""
