@@ -16,8 +16,9 @@ from cinepulse.sources.tables import read_table
 WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
-#: Character classes of the first histogram, besides white space and all other characters.
-CHARACTER_CLASSES = ("[A-Za-z]+", "[^\\x00-\\x7F]+", "[.,;:!?'\"()-]+")
+#: Character classes of the first histogram that are counted on their own. The others are symbols, white
+#: space, characters outside ASCII (by their bytes beyond the first) and the rest, which is mostly letters.
+CHARACTER_CLASSES = ("[0-9]", "[.,;:!?'\"()-]")
 
 #: Words of the second histogram; a last bin takes all others.
 COMMON_WORDS = 12
@@ -41,46 +42,54 @@ def let(value: Column, body) -> Column:
     return F.transform(F.array(value), body)[0]
 
 
-def repeated_words(words: Column) -> Column:
-    """Words that lie in a window of three that occurs at least twice in the text."""
-    windows = F.transform(F.sequence(F.lit(0), F.size(words) - 3), lambda k: F.xxhash64(F.get(words, k), F.get(words, k + 1), F.get(words, k + 2)))
-    repeats = lambda hashes: let(F.sort_array(hashes), lambda s: F.array_distinct(F.filter(s, lambda h, k: F.coalesce(F.get(s, k + 1) == h, F.lit(False)))))
-    twice = lambda hashes: F.when(F.size(F.array_distinct(hashes)) < F.size(hashes), repeats(hashes)).otherwise(F.array().cast("array<bigint>"))
+def with_repeated_words(docs: DataFrame) -> DataFrame:
+    """Add ``n_repeat_words``: how many of ``__words`` lie in a window of three that occurs at least twice.
 
-    def covered(hashes: Column, again: Column) -> Column:
-        placed = F.transform(hashes, lambda h, k: F.struct(h.alias("h"), k.alias("k")))
-        few = F.transform(F.filter(placed, lambda x: F.array_contains(again, x["h"])), lambda x: x["k"])
-        same = lambda all_, x, k: F.coalesce(F.get(all_, k)["h"] == x["h"], F.lit(False))
-        many = let(F.sort_array(placed), lambda p: F.transform(F.filter(p, lambda x, k: same(p, x, k - 1) | same(p, x, k + 1)), lambda x: x["k"]))
-        new = lambda at: F.transform(at, lambda x, k: F.least(F.lit(3), F.coalesce(F.get(at, k + 1) - x, F.lit(3))))
-        starts = F.when(F.size(again) <= 64, few).otherwise(F.sort_array(many))  # the second way does not slow down with their number
-        return F.when(F.size(again) == 0, 0).otherwise(F.aggregate(let(starts, new), F.lit(0), lambda a, x: a + x))
-
-    return F.when(F.size(words) < 4, 0).otherwise(let(windows, lambda hashes: let(twice(hashes), lambda again: covered(hashes, again))))
+    Each step is a column of its own, so that sorting and searching for repeats run as compiled code. Where
+    a text has repeats, the hash of each window gives up its highest bits for the window's place; sorting
+    then brings equal windows together in order.
+    """
+    none, hashes, bits = F.array().cast("array<bigint>"), F.col("__hashes"), F.col("__bits")
+    joined = lambda a, b: F.xxhash64(a, b)
+    pairs = F.zip_with(hashes, F.expr("slice(__hashes, 2, size(__hashes))"), joined)
+    windows = F.slice(F.zip_with(pairs, F.expr("slice(__hashes, 3, size(__hashes))"), joined), F.lit(1), F.size(hashes) - 2)
+    placed = F.transform("__windows", lambda h, k: F.call_function("shiftleft", h, bits).bitwiseOR(k.cast("long")))
+    place = lambda x: x.bitwiseAND(F.call_function("shiftleft", F.lit(1).cast("long"), bits) - 1).cast("int")
+    same = lambda x, k: F.coalesce(F.get("__windows", place(F.get("__placed", k))) == F.get("__windows", place(x)), F.lit(False))
+    alike = lambda x, k: F.coalesce(F.call_function("shiftright", F.get("__placed", k).bitwiseXOR(x), bits) == 0, F.lit(False)) & same(x, k)
+    found = F.filter("__placed", lambda x, k: alike(x, k - 1) | alike(x, k + 1))
+    new = F.transform("__starts", lambda x, k: F.least(F.lit(3), F.coalesce(F.get("__starts", k + 1) - x, F.lit(3))))
+    return (
+        docs.withColumn("__hashes", F.transform("__words", lambda w: F.xxhash64(w)))
+        .withColumn("__windows", F.when(F.size(hashes) > 3, windows).otherwise(none))
+        .withColumn("__bits", F.length(F.bin(F.size("__windows"))))
+        .withColumn("__placed", F.when(F.size(F.array_distinct("__windows")) < F.size("__windows"), F.sort_array(placed)).otherwise(none))
+        .withColumn("__starts", F.sort_array(F.transform(found, place)))
+        .withColumn("n_repeat_words", F.aggregate(new, F.lit(0), lambda a, x: a + x).cast("long"))
+        .drop("__hashes", "__windows", "__bits", "__placed", "__starts")
+    )
 
 
 def with_measures(docs: DataFrame) -> DataFrame:
     """Add the counts that the outright rules use, and the list of words as ``__words``. Null text: empty."""
     text = F.coalesce("text", F.lit(""))
     lines = F.filter(F.split(text, "\n", -1), lambda line: line.rlike(WORD))
-    return (
+    counted = (
         docs.withColumn("__words", F.regexp_extract_all(text, F.lit(WORD), 0))
         .withColumn("n_words", F.size("__words").cast("long"))
         .withColumn("word_chars", F.length(F.array_join("__words", "")).cast("long"))
         .withColumn("n_symbols", F.regexp_count(text, F.lit(SYMBOLS)).cast("long"))
         .withColumn("n_dup_lines", let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long"))
-        .withColumn("n_repeat_words", repeated_words(F.col("__words")).cast("long"))
     )
-
-
-def plain(words: Column) -> Column:
-    """Words in lower case without surrounding punctuation."""
-    return F.transform(words, lambda w: F.lower(F.trim(w, F.lit(".,;:!?'\"()-"))))
+    return with_repeated_words(counted)
 
 
 def word_references(docs: DataFrame) -> DataFrame:
-    """``common`` (words) and ``usual_words`` (their shares, then that of all others) of each ``language``."""
-    words = docs.select("language", F.explode(plain(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("word"))
+    """``common`` (words) and ``usual_words`` (their shares, then that of all others) of each ``language``.
+
+    Words are in lower case, with the punctuation that adjoins them.
+    """
+    words = docs.select("language", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
     counts = words.groupBy("language", "word").count()
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     ranks = Window.partitionBy("language").orderBy(F.desc("count"), "word")
@@ -108,18 +117,20 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("language"))
     references = small_side(stored(word_references(docs), "word-references"))
     text, known = F.coalesce("text", F.lit("")), F.coalesce("common", F.array().cast("array<string>"))
-    sizes = [F.length(text) - F.length(F.regexp_replace(text, c, "")) for c in CHARACTER_CLASSES]
-    sizes.append(F.length(text) - F.col("word_chars").cast("int"))
-    classes = let(F.array(*sizes), lambda s: F.concat(s, F.array(F.length(text) - F.aggregate(s, F.lit(0), lambda a, x: a + x))))
+    sizes = F.array(
+        *[F.regexp_count(text, F.lit(c)) for c in CHARACTER_CLASSES], F.col("n_symbols").cast("int"),
+        F.length(text) - F.col("word_chars").cast("int"), F.octet_length(text) - F.length(text))
+    classes = let(sizes, lambda s: F.concat(s, F.array(F.greatest(F.lit(0), F.length(text) - F.aggregate(s, F.lit(0), lambda a, x: a + x)))))
+    lower = F.split(F.lower(F.array_join("__words", " ")), " ")
     usual = lambda words: F.concat(
         F.transform(known, lambda c: F.size(F.filter(words, lambda w: w == c))), F.array(F.col("n_words").cast("int") - F.size(words)))
     measured = stored(
         with_measures(docs).join(references, "language", "left")
         .withColumn("characters", classes)
-        .withColumn("word_distance", divergence(let(F.filter(plain(F.col("__words")), lambda w: F.array_contains(known, w)), usual), F.col("usual_words")))
+        .withColumn("word_distance", divergence(let(F.filter(lower, lambda w: F.array_contains(known, w)), usual), F.col("usual_words")))
         .drop("text", "__words", "common", "usual_words"), "text-measures")
 
-    sums = [F.sum(F.col("characters")[k]) for k in range(len(CHARACTER_CLASSES) + 2)]
+    sums = [F.sum(F.col("characters")[k]) for k in range(len(CHARACTER_CLASSES) + 4)]
     characters = measured.groupBy("language").agg(F.array(*sums).alias("sums")).select(
         "language", let(F.aggregate("sums", F.lit(0).cast("long"), lambda a, x: a + x), lambda n: F.transform("sums", lambda s: F.try_divide(s, n))).alias("usual_characters"))
     few = small_side(stored(characters, "character-references"))
