@@ -171,7 +171,7 @@ def affected_dates(raw: DataFrame, since) -> DataFrame:
 
 def late_event_backfill(spark: SparkSession, tables_dir: str, since, computed_at=config.DEFAULT_COMPUTED_AT,
                         store_dir: str | None = None, serving_dir: str | None = None) -> DataFrame:
-    """Find the dates late rows affect and recompute exactly those dates.
+    """Find the dates late rows affect; recompute and publish exactly those dates.
 
     The affected dates are few (bounded by the calendar), so they are
     collected to drive the date replacement.
@@ -180,7 +180,7 @@ def late_event_backfill(spark: SparkSession, tables_dir: str, since, computed_at
     affected = store.materialise(affected_dates(raw, since))
     dates = [r[0] for r in affected.select("metric_date").collect()]
     store_dir = store_dir or run_folder(spark, "backfill")
-    recompute_dates(spark, raw, dates, computed_at, store_dir, serving_dir)
+    recompute_dates(spark, raw, dates, computed_at, store_dir, serving_dir or f"{store_dir}/_serving")
     return affected
 
 
@@ -189,8 +189,8 @@ def late_event_backfill(spark: SparkSession, tables_dir: str, since, computed_at
 
 def purge_user_events(spark: SparkSession, tables_dir: str, user_id: str, date,
                       computed_at=config.DEFAULT_COMPUTED_AT, fact_dir: str | None = None,
-                      store_dir: str | None = None) -> DataFrame:
-    """Delete one user's events on one date and recompute what that changes.
+                      store_dir: str | None = None, serving_dir: str | None = None) -> DataFrame:
+    """Delete one user's events on one date; recompute and publish what that changes.
 
     The fact table is kept partitioned by ``event_date`` under ``fact_dir``
     (loaded from ``tables_dir`` on first use); only the purged date's
@@ -214,7 +214,7 @@ def purge_user_events(spark: SparkSession, tables_dir: str, user_id: str, date,
     new_cohort = after.agg(F.min("event_date")).first()[0]
     dates = {day - dt.timedelta(days=i) for i in range(retention.MAX_DAY + 1)}
     dates |= {d for d in (old_cohort, new_cohort) if d is not None}
-    recompute_dates(spark, fact, sorted(dates), computed_at, store_dir)
+    recompute_dates(spark, fact, sorted(dates), computed_at, store_dir, serving_dir or f"{store_dir}/_serving")
     return fact
 
 

@@ -120,6 +120,9 @@ def test_recompute_is_repeatable_and_backfills(spark, fixture_dir, scratch):
                          .select("cohort_date", "day_number", "users_returned", "cohort_size"))
     assert (D(2024, 1, 1), 0, 4, 4) in cohorts
     assert not [c for c in cohorts if c[0] == D(2024, 1, 2)]
+    served = spark_rows(spark.read.parquet(f"{store_dir}/_serving/retention_cohort_daily")
+                        .select("cohort_date", "day_number", "users_returned", "cohort_size"))
+    assert set(cohorts) < set(served)  # publishing updates rows and deletes none, so the former cohort stays
 
 
 def test_purge_rewrites_one_date(spark, fixture_dir, scratch):
@@ -133,3 +136,5 @@ def test_purge_rewrites_one_date(spark, fixture_dir, scratch):
     stored = recompute.read_stored(spark, os.path.join(scratch, "aggs"))
     cohorts = spark_rows(stored["agg_retention_cohort_daily"].select("cohort_date", "day_number"))
     assert not [c for c in cohorts if c[0] == D(2024, 1, 2)]
+    served = spark.read.parquet(os.path.join(scratch, "aggs", "_serving", "retention_cohort_daily"))
+    assert spark_rows(served.select("cohort_date", "day_number")) == cohorts
