@@ -115,20 +115,22 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     are judged alike, and every row of ``docs`` has a row here.
     """
     docs = docs.select("doc_id", "text", F.coalesce("lang", F.lit("")).alias("language"))
-    references = small_side(stored(word_references(docs), "word-references"))
+    longest = F.array_max(F.transform("common", lambda w: F.octet_length(w)))
+    references = small_side(stored(word_references(docs).withColumn("longest", longest), "word-references"))
     text, known = F.coalesce("text", F.lit("")), F.coalesce("common", F.array().cast("array<string>"))
     sizes = F.array(
         *[F.regexp_count(text, F.lit(c)) for c in CHARACTER_CLASSES], F.col("n_symbols").cast("int"),
         F.length(text) - F.col("word_chars").cast("int"), F.octet_length(text) - F.length(text))
     classes = let(sizes, lambda s: F.concat(s, F.array(F.greatest(F.lit(0), F.length(text) - F.aggregate(s, F.lit(0), lambda a, x: a + x)))))
     lower = F.split(F.lower(F.array_join("__words", " ")), " ")
+    common = F.filter(lower, lambda w: (F.octet_length(w) <= F.col("longest")) & F.array_contains(known, w))  # most words are longer
     usual = lambda words: F.concat(
         F.transform(known, lambda c: F.size(F.filter(words, lambda w: w == c))), F.array(F.col("n_words").cast("int") - F.size(words)))
     measured = stored(
         with_measures(docs).join(references, "language", "left")
         .withColumn("characters", classes)
-        .withColumn("word_distance", divergence(let(F.filter(lower, lambda w: F.array_contains(known, w)), usual), F.col("usual_words")))
-        .drop("text", "__words", "common", "usual_words"), "text-measures")
+        .withColumn("word_distance", divergence(let(common, usual), F.col("usual_words")))
+        .drop("text", "__words", "common", "longest", "usual_words"), "text-measures")
 
     sums = [F.sum(F.col("characters")[k]) for k in range(len(CHARACTER_CLASSES) + 4)]
     characters = measured.groupBy("language").agg(F.array(*sums).alias("sums")).select(
