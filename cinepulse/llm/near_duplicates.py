@@ -2,8 +2,9 @@
 
 Candidates come from a similarity join by chosen paths: in each of several independent trees, a document
 follows its own minwise tokens from node to node, so that similar documents tend to meet. Small nodes are
-compared in full; large ones compare everyone with one member and branch on. All links are confirmed on
-the full shingle sets before they count.
+compared in full; large ones compare everyone with one member and branch on. What this leaves apart among
+the documents of large nodes is found by an exact join on their rarest shingles. All links are confirmed
+on the full shingle sets before they count.
 """
 
 from __future__ import annotations
@@ -23,8 +24,7 @@ from cinepulse.sources.tables import read_table
 WORDS = 5
 LEAST_PERCENT = 75
 
-#: At a similarity of 0.75, a pair misses each other's first node in all trees once in 16 million times;
-#: where it takes two levels, three, or five to reach a small node, once in 20,000, 700 or 25 times.
+#: At a similarity of 0.75, a pair misses each other's first node in all trees once in 16 million times.
 TREES = 12
 
 #: Minwise tokens that lead to a node of each level.
@@ -38,6 +38,9 @@ SMALL_NODE = 32
 SKETCH_BITS = 256
 SKETCH_DIFFERENCES = 58
 
+#: Size classes for each doubling of a set's size. Sets of similarity 0.75 lie at most 10 classes apart.
+SIZE_CLASSES = 24
+
 #: Shingles hashed at a time.
 CHUNK = 4096
 
@@ -103,13 +106,15 @@ def _alike(a, b):
     return reduce(lambda x, y: x + y, (F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(SKETCH_BITS // 64))) <= SKETCH_DIFFERENCES
 
 
-def candidates(docs: DataFrame) -> DataFrame:
-    """Pairs ``a`` < ``b`` of documents that meet in a node and have similar sketches.
+def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Pairs ``a`` < ``b`` of documents that meet in a node and have similar sketches, and the documents of
+    large nodes, of which not all such pairs are found.
 
     ``docs`` has a row for each distinct shingle set, with its ``paths`` and ``sketch``. Groups of similar
     documents that no branching can part are held together by the links to each node's first member.
     """
     sketches = docs.select("doc_id", "sketch")
+    crowded = None
     nodes, pairs = docs.select("doc_id", F.posexplode("paths").alias("tree", "path")), []
     for level in range(len(LEVELS)):
         members = nodes.select("doc_id", "tree", F.col("path")[level].alias("node"))
@@ -122,11 +127,12 @@ def candidates(docs: DataFrame) -> DataFrame:
         pairs.append(inside.select(F.explode(linked).alias("pair")).select("pair.*"))
         firsts = large.where("doc_id = first").select("node", F.col("first").alias("a"), F.col("sketch").alias("first_sketch"))
         pairs.append(large.join(firsts, "node").where(_alike(F.col("sketch"), F.col("first_sketch"))).select("a", F.col("doc_id").alias("b")))
+        crowded = large.select("doc_id").distinct() if crowded is None else crowded  # later levels only part these
         if large.isEmpty():
             break
         paths = docs.select("doc_id", "paths")
         nodes = large.select("doc_id", "tree").join(paths, "doc_id").select("doc_id", "tree", F.col("paths")[F.col("tree")].alias("path"))
-    return reduce(DataFrame.union, pairs).where("a < b").distinct()
+    return reduce(DataFrame.union, pairs).where("a < b").distinct(), crowded
 
 
 def shingle_sets(docs: DataFrame) -> DataFrame:
@@ -149,6 +155,37 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return both.where(100 * F.col("shared") >= LEAST_PERCENT * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
+def parted_pairs(sets: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of documents in different groups that may share enough shingles; none that does is left out.
+
+    Shingles are put in one order for all sets: first those that occur in one group only, then rare before
+    frequent ones. Two sets that share enough of their shingles also share one near the start of both, and
+    the closer their sizes, the nearer. So sets are joined on their first shingles, for each class of sizes
+    apart, and text that many documents have in common brings them together only if it is nearly all they have.
+    """
+    grouped = sets.join(roots.withColumnRenamed("id", "doc_id"), "doc_id", "left").withColumn("root", F.coalesce("root", "doc_id"))
+    places = grouped.select("doc_id", "root", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
+    across = places.groupBy("shingle").agg(F.count(F.lit(1)).alias("docs"), F.min("root").alias("least"), F.max("root").alias("most")).where("least < most")
+    ordered = (
+        places.join(across.select("shingle", "docs"), "shingle").groupBy("doc_id", "root", "n")
+        .agg(F.sort_array(F.collect_list(F.struct("docs", "shingle"))).alias("across"))
+        .where(100 * F.size("across") >= LEAST_PERCENT * F.col("n"))
+        .withColumn("before", F.col("n") - F.size("across")).withColumn("class", F.floor(SIZE_CLASSES * F.log2("n")).cast("int"))
+    )
+    share = LEAST_PERCENT / (100 + LEAST_PERCENT)  # of both sizes together
+    other = F.greatest(F.pow(F.lit(2.0), F.col("other") / SIZE_CLASSES), F.col("n") * LEAST_PERCENT / 100)
+    first = (F.col("n") - F.ceil(share * (F.col("n") + other) - 1e-6) + 1 - F.col("before")).cast("int")
+    starts = stored(
+        ordered.withColumn("other", F.explode(F.sequence(F.col("class") - 11, F.col("class") + 11))).withColumn("first", first).where("first > 0")
+        .select("doc_id", "root", "n", "before", "class", "other", F.posexplode(F.slice("across", 1, F.col("first"))).alias("at", "s"))
+        .select("doc_id", "root", "n", "class", "other", F.col("s.shingle").alias("shingle"), (F.col("n") - F.col("before") - F.col("at")).alias("left")), "set-starts")
+    a, b = starts.alias("a"), starts.alias("b")
+    same = (F.col("a.shingle") == F.col("b.shingle")) & (F.col("a.class") == F.col("b.other")) & (F.col("a.other") == F.col("b.class"))
+    enough = (100 + LEAST_PERCENT) * F.least("a.left", "b.left") >= LEAST_PERCENT * (F.col("a.n") + F.col("b.n"))
+    met = a.join(b, same & (F.col("a.root") < F.col("b.root")) & enough)
+    return met.select(F.least("a.doc_id", "b.doc_id").alias("a"), F.greatest("a.doc_id", "b.doc_id").alias("b")).distinct()
+
+
 def components(links: DataFrame) -> DataFrame:
     """The smallest id (``root``) that each linked ``id`` reaches; roots themselves have no row.
 
@@ -183,8 +220,9 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = signed.where("set_id is not null and doc_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("first_id"), F.count(F.lit(1)).alias("copies"), F.min(F.struct("doc_id", "paths", "sketch")).alias("first"))
     classes = stored(classes, "distinct-sets")
-    pairs = stored(candidates(classes.select("first.*")), "candidate-pairs")
-    compared = small_side(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct(), "compared"), 500_000)
+    pairs, crowded = candidates(classes.select("first.*"))
+    pairs, crowded = stored(pairs, "candidate-pairs"), stored(crowded, "crowded")
+    compared = small_side(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded).distinct(), "compared"), 500_000)
     sets = stored(shingle_sets(docs.join(compared, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingle-sets")
 
     links = stored(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), sets), "links")
@@ -192,6 +230,8 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     root = lambda side: roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
     apart = pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
     roots = components(links.unionByName(confirmed(apart, sets)))
+    parted = stored(parted_pairs(sets.join(small_side(crowded, 500_000), "doc_id", "left_semi"), roots), "parted-pairs")
+    roots = components(roots.toDF("a", "b").union(confirmed(parted, sets)))
 
     joined = (
         classes.select("set_id", "first_id", "copies").join(roots.withColumnRenamed("id", "first_id"), "first_id", "left")
