@@ -1,6 +1,7 @@
 """Fingerprints that tell how much two texts differ, and in which passages.
 
-A text is a set of passages: its lines, with long lines cut every so many words. Its fingerprint is an
+A text is a set of passages: its lines, cut further after words that the words around them choose, so that
+an edit moves no cut but those beside it. Its fingerprint is an
 invertible Bloom lookup table of their digests. Subtracting two tables cancels what the texts share, and
 peeling lists the rest. Where too much differs for the table's size, larger ones are tried.
 """
@@ -16,8 +17,9 @@ from pyspark.sql import functions as F
 from cinepulse.llm.spread import stored
 from cinepulse.sources.tables import read_table
 
-#: Up to 32 words of one line.
-PASSAGE = r"(?:[^\s]++[^\S\n]*+){1,32}"
+#: A passage ends after each word whose hash is the least among so many words before and after it. Passages
+#: have 7 words on average, so that texts of a dozen words have more than one.
+AROUND = 3
 
 #: A table has three parts, and each digest lies in one cell of each. Cells of a part in a fingerprint:
 PART_CELLS = 8
@@ -27,8 +29,17 @@ ROUNDS = 12
 
 
 def passages(text: Column) -> Column:
-    """Digests of a text's different passages; none for null."""
-    return F.array_distinct(F.transform(F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(PASSAGE), 0), lambda p: F.xxhash64(p)))
+    """Digests of a text's different passages, whose words are joined by single blanks; none for null."""
+    bound = lambda value, use: F.transform(F.array(value), use)[0]  # evaluates the value once
+    near = range(-AROUND, AROUND + 1)
+
+    def marked(words: Column, hashes: Column) -> Column:
+        ends = lambda k: F.get(hashes, k) == F.least(*[F.get(hashes, k + j) for j in near])
+        return F.array_join(F.transform(words, lambda w, k: F.when(ends(k), F.concat(w, F.lit("\n"))).otherwise(w)), " ")
+
+    words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\s]++|\n"), 0)
+    lines = F.split(bound(words, lambda ws: bound(F.transform(ws, lambda w: F.xxhash64(w)), lambda hs: marked(ws, hs))), "\n")
+    return F.array_distinct(F.transform(F.filter(F.transform(lines, lambda p: F.trim(p)), lambda p: p != ""), lambda p: F.xxhash64(p)))
 
 
 def cell(digest: Column, part: int, cells: Column, attempt: int = 0) -> Column:
