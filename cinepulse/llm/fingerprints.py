@@ -102,16 +102,20 @@ def differing_passages(pairs: DataFrame) -> DataFrame:
 
 
 def following(docs: DataFrame) -> DataFrame:
-    """``next_id`` for each ``doc_id``, in ascending order; the first follows the last.
+    """For each row of ``docs`` (``source``, ``doc_id``, ``text``): a number ``row``, ``n_chars``, and ``next_row``
+    and ``next_source`` of the row that follows by id and text; the first follows the last.
 
-    Ids are dealt into ranges, each range is ordered on its own, and its last id is followed by the first
-    of the next range.
+    Rows without an id come last. Rows are dealt into ranges, each range is ordered on its own, and its last
+    row is followed by the first of the next range.
     """
-    ranges = stored(docs.where("doc_id is not null").select("doc_id").distinct().repartitionByRange("doc_id").withColumn("range", F.spark_partition_id()), "id-ranges")
-    firsts = ranges.groupBy("range").agg(F.min("doc_id").alias("first"))  # a row for each range
-    after = firsts.withColumn("after", F.coalesce(F.lead("first").over(Window.orderBy("range")), F.min("first").over(Window.partitionBy(F.lit(1)))))
-    inside = ranges.withColumn("next_id", F.lead("doc_id").over(Window.partitionBy("range").orderBy("doc_id")))
-    return inside.join(F.broadcast(after), "range").select("doc_id", F.coalesce("next_id", "after").alias("next_id"))
+    place = F.struct(F.col("doc_id").isNull().alias("last"), "doc_id", F.xxhash64("text").alias("digest"), "source")
+    ranges = docs.select(place.alias("place"), F.length("text").cast("long").alias("n_chars")).repartitionByRange("place")
+    ranges = stored(ranges.withColumn("range", F.spark_partition_id()).withColumn("row", F.monotonically_increasing_id()), "row-ranges")
+    firsts = ranges.groupBy("range").agg(F.min(F.struct("place", "row")).alias("first"))  # a row for each range
+    after = firsts.withColumn("after", F.coalesce(F.lead("first").over(Window.orderBy("range")), F.min_by("first", "range").over(Window.partitionBy(F.lit(1)))))
+    inside = ranges.withColumn("next", F.lead(F.struct("place", "row")).over(Window.partitionBy("range").orderBy("place")))
+    linked = inside.join(F.broadcast(after), "range").withColumn("next", F.coalesce("next", "after"))
+    return linked.select(F.col("place.source").alias("source"), "row", "n_chars", F.col("next.row").alias("next_row"), F.col("next.place.source").alias("next_source"))
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -119,25 +123,25 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     of the next document, and tell how alike the document is to that version and to the next document.
 
     Likeness is the share of passages in common: twice the common ones over all of both; 1 without any.
+    Each row counts as a document of its own, also where ids repeat or are missing.
     """
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", F.coalesce("text", F.lit("")).alias("text"))
-    quarter = F.floor(F.col("n_chars") / 4).cast("int")
-    links = following(docs).join(docs.select("doc_id", F.length("text").cast("long").alias("n_chars")), "doc_id")
-    links = stored(links.select(F.col("doc_id").alias("before_id"), F.col("next_id").alias("doc_id"), "n_chars", quarter.alias("quarter")), "next-documents")
-    starts = docs.join(links, "doc_id").select(F.col("before_id").alias("doc_id"), F.col("doc_id").alias("next_id"), "n_chars", "quarter", F.expr("left(text, quarter)").alias("start"))
+    source = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
+    docs = read_table(spark, tables_dir, "documents").select(source.alias("source"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
+    links = stored(following(docs).withColumn("quarter", F.floor(F.col("n_chars") / 4).cast("int")), "next-documents")
+    starts = docs.select(F.col("source").alias("next_source"), "text").join(links, "next_source").select("source", "row", "next_row", "n_chars", "quarter", F.expr("left(text, quarter)").alias("start"))
     edited = F.concat(F.expr("left(text, cast(n_chars as int) - quarter)"), F.col("start"))
     versions = stored(
-        docs.join(starts, "doc_id").withColumn("edited", edited)
-        .select("doc_id", "next_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), passages(F.col("text")).alias("own"), passages(F.col("edited")).alias("changed")), "passages")
+        docs.join(starts, "source").withColumn("edited", edited)
+        .select("row", "next_row", "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), passages(F.col("text")).alias("own"), passages(F.col("edited")).alias("changed")), "passages")
 
-    to_edited = versions.select(F.struct("doc_id", F.lit(0).alias("to")).alias("pair"), F.col("own").alias("left"), F.col("changed").alias("right"))
-    own = versions.select(F.col("doc_id").alias("next_id"), F.col("own").alias("right"))
-    to_next = versions.join(own, "next_id").select(F.struct("doc_id", F.lit(1).alias("to")).alias("pair"), F.col("own").alias("left"), "right")
+    to_edited = versions.select(F.struct("row", F.lit(0).alias("to")).alias("pair"), F.col("own").alias("left"), F.col("changed").alias("right"))
+    own = versions.select(F.col("row").alias("next_row"), F.col("own").alias("right"))
+    to_next = versions.join(own, "next_row").select(F.struct("row", F.lit(1).alias("to")).alias("pair"), F.col("own").alias("left"), "right")
     pairs = stored(to_edited.unionByName(to_next), "version-pairs")
     sizes = pairs.select("pair", (F.size("left") + F.size("right")).alias("all"))
     likeness = F.coalesce(F.try_divide(F.col("all") - F.coalesce("differing", F.lit(0)), F.col("all")), F.lit(1.0))
     near = sizes.join(differing_passages(pairs), "pair", "left").withColumn("likeness", likeness)
-    both = near.groupBy(F.col("pair.doc_id").alias("doc_id")).agg(
+    both = near.groupBy(F.col("pair.row").alias("row")).agg(
         F.max(F.when(F.col("pair.to") == 0, F.col("likeness"))).alias("near_edited"), F.max(F.when(F.col("pair.to") == 1, F.col("likeness"))).alias("near_next"))
-    return versions.join(both, "doc_id").select(
+    return versions.join(both, "row").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"), "near_edited", "near_next")
