@@ -22,14 +22,16 @@ RULES = (
     ("block", "net", "/fr/"),
 )
 
-#: A segment is fixed if it has this share of the pages at its place on the host, and this many pages.
+#: A segment is fixed if it has this share of the pages at its place on the host, and this many pages. One
+#: that a rule names needs only the pages.
 FIXED_SHARE, FIXED_PAGES = 0.05, 5
 
 #: Branches whose shares of blocked pages differ by fewer standard errors than this are merged.
 SIMILAR_ERRORS = 1.64
 
-#: Labelled pages, half of them blocked, that are added to each template's own.
-SMOOTHING = 4
+#: Labelled pages, half of them blocked, that are added to each template's own: so many, or one for each so
+#: many pages without a label if that is more. A few labels do not decide about a large template.
+SMOOTHING, UNLABELLED = 4, 50
 LEAST_BLOCKED = 0.9
 
 
@@ -52,13 +54,18 @@ def first_rule(rules: tuple[tuple[str, str, str], ...], value: int | None = None
 
 
 def with_template(pages: DataFrame) -> DataFrame:
-    """Add ``template``: the path with the segments that vary on its host as ``*``."""
+    """Add ``template``: the path with the segments that vary on its host as ``*``.
+
+    ``named`` is how many segments of the path the page's rule names. Those stay apart from the others, as
+    the rule says nothing about pages elsewhere.
+    """
     segments = F.filter(F.split("path", "/"), lambda s: s != "")
-    places = pages.select("host", F.posexplode(segments).alias("depth", "segment")).groupBy("host", "depth", "segment").count()
+    places = pages.select("host", "named", F.posexplode(segments).alias("depth", "segment")).groupBy("host", "depth", "segment").agg(
+        F.count(F.lit(1)).alias("count"), F.max(F.col("depth") < F.col("named")).alias("ruled"))
     totals = places.groupBy("host", "depth").agg(F.sum("count").alias("total"))
     fixed = (
         places.where(F.col("count") >= FIXED_PAGES).join(totals, ["host", "depth"])
-        .where(F.col("count") >= FIXED_SHARE * F.col("total"))
+        .where((F.col("count") >= FIXED_SHARE * F.col("total")) | F.col("ruled"))
         .groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("fixed"))
     )
     template = F.transform(segments, lambda s, k: F.when(F.array_contains("fixed", F.concat_ws("/", k, s)), s).otherwise("*"))
@@ -74,18 +81,20 @@ def blocked_templates(pages: DataFrame) -> DataFrame:
     """Templates (``host``, ``template``) to block, from pages with a ``label`` (allow, block or null).
 
     A template's last fixed segment tells it from its siblings. Where its share of blocked pages is like
-    that of all siblings together, it is judged by their pooled pages. Templates without labels never are.
+    that of all siblings together, it is judged by their pooled pages. Templates without labels never are
+    blocked, and those without fixed segments have no siblings.
     """
     branches = pages.groupBy("host", "template").agg(
-        F.count("label").alias("known"), F.count(F.when(F.col("label") == "block", 1)).alias("bad")
+        F.count("label").alias("known"), F.count(F.when(F.col("label") == "block", 1)).alias("bad"), F.count(F.when(F.col("label").isNull(), 1)).alias("open")
     ).where("known > 0")
-    siblings = Window.partitionBy("host", F.regexp_replace("template", "/[^*/][^/]*((?:/\\*)*)$", "/*$1"))
-    pooled = branches.withColumn("all_known", F.sum("known").over(siblings)).withColumn("all_bad", F.sum("bad").over(siblings))
+    siblings = Window.partitionBy("host", F.col("template").rlike("[^*/]"), F.regexp_replace("template", "/[^*/][^/]*((?:/\\*)*)$", "/*$1"))
+    pooled = branches.withColumn("all_known", F.sum("known").over(siblings)).withColumn("all_bad", F.sum("bad").over(siblings)).withColumn("all_open", F.sum("open").over(siblings))
     share = F.col("all_bad") / F.col("all_known")
     error = F.sqrt(share * (1 - share) / F.col("known"))
     alike = F.abs(F.col("bad") / F.col("known") - share) <= SIMILAR_ERRORS * error
     bad, known = F.when(alike, F.col("all_bad")).otherwise(F.col("bad")), F.when(alike, F.col("all_known")).otherwise(F.col("known"))
-    return pooled.where((bad + SMOOTHING / 2) / (known + SMOOTHING) >= LEAST_BLOCKED).select("host", "template")
+    added = F.greatest(F.lit(SMOOTHING), F.when(alike, F.col("all_open")).otherwise(F.col("open")) / UNLABELLED)
+    return pooled.where((bad + added / 2) / (known + added) >= LEAST_BLOCKED).select("host", "template")
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -94,12 +103,13 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     ``rules`` is a short list. Repeated rows are all judged, and count as often. Columns that have one of
     the new names are replaced; an empty table stays empty.
     """
-    pages = with_address(pages.drop("host", "path", "rule", "label", "template", "verdict"))
-    ruled = stored(pages.withColumn("rule", first_rule(rules)).withColumn("label", first_rule(rules, 0)), "page-addresses")
+    pages = with_address(pages.drop("host", "path", "rule", "label", "named", "template", "verdict"))
+    named = F.size(F.filter(F.split(F.coalesce(first_rule(rules, 2), F.lit("")), "/"), lambda s: s != ""))
+    ruled = stored(pages.withColumn("rule", first_rule(rules)).withColumn("label", first_rule(rules, 0)).withColumn("named", named), "page-addresses")
     judged = with_template(ruled)
     blocked = small_side(stored(blocked_templates(judged), "blocked-templates").withColumn("__blocked", F.lit(True)))
     learned = F.when(F.col("__blocked"), "block").otherwise("allow")
-    return judged.join(blocked, ["host", "template"], "left").withColumn("verdict", F.coalesce("label", learned)).drop("label", "__blocked")
+    return judged.join(blocked, ["host", "template"], "left").withColumn("verdict", F.coalesce("label", learned)).drop("label", "named", "__blocked")
 
 
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
