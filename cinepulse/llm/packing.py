@@ -91,15 +91,17 @@ def patterns(wanted: dict[int, int], capacity: int) -> list[tuple[Counter, float
     if not lengths:
         return []
     row, basis = {n: k for k, n in enumerate(lengths)}, []
-    for n in lengths:
+    inverse = np.zeros((len(lengths), len(lengths)))  # of the matrix of patterns, each of two lengths at most
+    for k, n in enumerate(lengths):
         other = capacity - n
         paired = other != n and 0 < wanted.get(other, 0)
         if paired and (wanted[n], n) < (wanted[other], other):  # all of these go with the more frequent length
             basis.append(Counter({n: 1, other: 1}))
+            inverse[k, k], inverse[row[other], k] = 1, -1 / (capacity // other)
         else:
             basis.append(Counter({n: capacity // n}))
-    inverse = np.linalg.inv(np.array([[pattern[n] for pattern in basis] for n in lengths], float))
-    used = np.maximum(inverse @ np.array([wanted[n] for n in lengths], float), 0)
+            inverse[k, k] = 1 / (capacity // n)
+    used = np.maximum((inverse * np.array([wanted[n] for n in lengths], float)).sum(axis=1), 0)
     worth = np.zeros(capacity + 1)
     while True:
         worth[lengths] = inverse.sum(axis=0)
@@ -156,20 +158,22 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_LENGTH) -> DataFrame:
     separate pieces. Other columns pass through, but for earlier ones named as the two new ones.
     """
     unit = -(-capacity // LENGTH_BINS)
-    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("__bin", F.ceil(F.col("length") / unit)), "pieces")
-    wanted = {r[0]: r[1] for r in pieces.groupBy("__bin").count().collect()}  # at most LENGTH_BINS rows
+    bins = capacity // unit  # longer pieces than these bins hold fill a sequence each, as the last bin does
+    pieces = stored(pieces.drop("sequence_id", "offset").withColumn("__piece", F.monotonically_increasing_id()), "pieces")
+    lengths = pieces.select("__piece", "doc_id", "start", "length", F.least(F.ceil(F.col("length") / unit), F.lit(bins)).alias("__bin"))
+    wanted = {r[0]: r[1] for r in lengths.groupBy("__bin").count().collect()}  # at most LENGTH_BINS rows
     plan = pieces.sparkSession.createDataFrame(
-        plan_sequences(wanted, capacity // unit), "__bin long, __first long, __last long, __count long, __sequence long"
+        plan_sequences(wanted, bins), "__bin long, __first long, __last long, __count long, __sequence long"
     )
-    ranked = numbered(pieces, ["__bin"], ["doc_id", "start"], "__rank")
+    ranked = numbered(lengths, ["__bin"], ["doc_id", "start"], "__rank")
     inside = (ranked["__bin"] == plan["__bin"]) & F.col("__rank").between(F.col("__first"), F.col("__last"))
     earlier = Window.partitionBy("sequence_id").orderBy(F.desc("length"), "__rank").rowsBetween(Window.unboundedPreceding, -1)
-    return (
+    placed = (
         ranked.join(F.broadcast(plan), inside)
         .withColumn("sequence_id", F.col("__sequence") + F.floor((F.col("__rank") - F.col("__first")) / F.col("__count")))
-        .withColumn("offset", F.coalesce(F.sum("length").over(earlier), F.lit(0)))
-        .drop("__bin", "__rank", "__first", "__last", "__count", "__sequence")
+        .select("__piece", "sequence_id", F.coalesce(F.sum("length").over(earlier), F.lit(0)).alias("offset"))
     )
+    return pieces.join(placed, "__piece").drop("__piece")
 
 
 def pack_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
