@@ -15,19 +15,19 @@ from cinepulse.functions.dates import timestamp_lit
 MICROS = 1_000_000
 
 
-def states(true_steps: DataFrame, keys: list[str], start, step_seconds: int, hold_seconds: int) -> DataFrame:
+def states(true_steps: DataFrame, keys: list[str], start, step_seconds: int, hold_seconds) -> DataFrame:
     """``true_steps`` holds ``(keys..., ts)`` for every step where the condition is true.
 
-    Returns ``(keys..., ts, state, active_since)`` for those steps.
+    Adds ``state`` and ``active_since``; other columns pass through. ``hold_seconds`` is a number or a column.
     """
     s0 = F.unix_micros(timestamp_lit(start))
     k = ((F.unix_micros("ts") - s0) / F.lit(step_seconds * MICROS)).cast("bigint")
     w = Window.partitionBy(*keys).orderBy("_k")
     runs = true_steps.withColumn("_k", k).withColumn("_run", F.col("_k") - F.row_number().over(w))
     since = F.min("ts").over(Window.partitionBy(*keys, "_run"))
-    held = F.unix_micros("ts") - F.unix_micros("active_since") >= F.lit(hold_seconds * MICROS)
+    held = F.unix_micros("ts") - F.unix_micros("active_since") >= F.lit(hold_seconds) * MICROS
     return runs.withColumn("active_since", since).select(
-        *keys, "ts", F.when(held, F.lit("firing")).otherwise(F.lit("pending")).alias("state"), "active_since")
+        *true_steps.columns, F.when(held, F.lit("firing")).otherwise(F.lit("pending")).alias("state"), "active_since")
 
 
 def true_where(values: DataFrame, condition) -> DataFrame:

@@ -7,10 +7,13 @@ Every job evaluates a step grid ``start + k*step <= end``; the defaults are in
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinepulse import config
+from cinepulse.functions.dates import time_grid
 from cinepulse.operators import alerts, requests, timeseries as tsq
 from cinepulse.session import run_folder
 from cinepulse.sources.tables import metric_samples, request_log
@@ -44,8 +47,10 @@ def approx_latency_percentiles(spark: SparkSession, tables_dir: str, block_secon
 
 # --- from metric samples --------------------------------------------------
 
-def _keyed(spark, tables_dir, metrics):
-    return tsq.series(metric_samples(spark, tables_dir), metrics)
+def _keyed(spark, tables_dir, metrics, jobs=None):
+    """Series of the metrics, of the jobs only if any are given; both filters come before the grouping."""
+    samples = metric_samples(spark, tables_dir)
+    return tsq.series(samples if jobs is None else samples.where(tsq.label("job").isin(jobs)), metrics)
 
 
 def _out(df):
@@ -67,8 +72,8 @@ def counter_rate(spark: SparkSession, tables_dir: str, metric: str = "http_reque
     return _out(tsq.rate(_keyed(spark, tables_dir, [metric]), start, end, step, range_seconds))
 
 
-def _rates(spark, tables_dir, metric, range_seconds, start, end, step):
-    return tsq.rate(_keyed(spark, tables_dir, [metric]), start, end, step, range_seconds)
+def _rates(spark, tables_dir, metric, range_seconds, start, end, step, jobs=None):
+    return tsq.rate(_keyed(spark, tables_dir, [metric], jobs), start, end, step, range_seconds)
 
 
 def throughput(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
@@ -76,43 +81,38 @@ def throughput(spark: SparkSession, tables_dir: str, start=START, end=END, step=
     return tsq.sum_by(r, ["job"]).select("job", "ts", "value")
 
 
-def _service_ratio(spark, tables_dir, range_seconds, start, end, step, by_job: bool):
-    groups = ["job"] if by_job else []
-    reqs = _rates(spark, tables_dir, "http_requests_total", range_seconds, start, end, step) \
-        .where(tsq.label("job").isin(JOBS))
-    errs = _rates(spark, tables_dir, "http_request_errors_total", range_seconds, start, end, step) \
-        .where(tsq.label("job").isin(JOBS))
-    r = tsq.sum_by(reqs, groups).withColumnRenamed("value", "requests")
-    e = tsq.sum_by(errs, groups).withColumnRenamed("value", "errors")
-    return e.join(r, ["ts", *groups]).select(
-        *groups, "ts", (F.col("errors") / F.greatest(F.col("requests"), F.lit(0.001))).alias("value"))
+def _request_shares(spark, tables_dir, range_seconds, start, end, step, groups: list[str]) -> DataFrame:
+    """Per step and group: ``availability``, and ``error_ratio`` where any error series has a rate."""
+    requests_ = _rates(spark, tables_dir, "http_requests_total", range_seconds, start, end, step, JOBS)
+    errors = _rates(spark, tables_dir, "http_request_errors_total", range_seconds, start, end, step, JOBS)
+    answered = F.when(~tsq.label("status").rlike("^5..$"), F.col("value"))
+    total = requests_.groupBy("ts", *[tsq.label(n).alias(n) for n in groups]).agg(
+        F.greatest(F.sum("value"), F.lit(0.001)).alias("total"), F.coalesce(F.sum(answered), F.lit(0.0)).alias("answered"))
+    failed = tsq.sum_by(errors, groups).withColumnRenamed("value", "errors")
+    return total.join(failed, ["ts", *groups], "left").select(
+        *groups, "ts", (F.col("answered") / F.col("total")).alias("availability"), (F.col("errors") / F.col("total")).alias("error_ratio"))
+
+
+def _error_ratio(spark, tables_dir, range_seconds, start, end, step, groups: list[str]) -> DataFrame:
+    shares = _request_shares(spark, tables_dir, range_seconds, start, end, step, groups)
+    return shares.where("error_ratio is not null").select(*groups, "ts", F.col("error_ratio").alias("value"))
 
 
 def error_ratio(spark: SparkSession, tables_dir: str, range_seconds: int = 300, start=START, end=END,
                 step=STEP) -> DataFrame:
     """Error rate over request rate per job; absent where no error series has a rate."""
-    return _service_ratio(spark, tables_dir, range_seconds, start, end, step, True)
-
-
-def _availability(spark, tables_dir, range_seconds, start, end, step, by_job: bool):
-    groups = ["job"] if by_job else []
-    reqs = _rates(spark, tables_dir, "http_requests_total", range_seconds, start, end, step) \
-        .where(tsq.label("job").isin(JOBS))
-    ok = reqs.where(~tsq.label("status").rlike("^5..$"))
-    total = tsq.sum_by(reqs, groups).withColumnRenamed("value", "total")
-    good = tsq.sum_by(ok, groups).withColumnRenamed("value", "ok")
-    return total.join(good, ["ts", *groups], "left").select(
-        *groups, "ts", (F.coalesce("ok", F.lit(0.0)) / F.greatest(F.col("total"), F.lit(0.001))).alias("value"))
+    return _error_ratio(spark, tables_dir, range_seconds, start, end, step, ["job"])
 
 
 def availability(spark: SparkSession, tables_dir: str, range_seconds: int = 120, start=START, end=END,
                  step=STEP) -> DataFrame:
-    return _availability(spark, tables_dir, range_seconds, start, end, step, True)
+    requests_ = _rates(spark, tables_dir, "http_requests_total", range_seconds, start, end, step, JOBS)
+    answered = F.coalesce(F.sum(F.when(~tsq.label("status").rlike("^5..$"), F.col("value"))), F.lit(0.0))
+    return requests_.groupBy(tsq.label("job").alias("job"), "ts").agg((answered / F.greatest(F.sum("value"), F.lit(0.001))).alias("value"))
 
 
 def _latency(spark, tables_dir, range_seconds, start, end, step, jobs, quantiles):
-    r = _rates(spark, tables_dir, "http_request_duration_seconds_bucket", range_seconds, start, end, step) \
-        .where(tsq.label("job").isin(jobs))
+    r = _rates(spark, tables_dir, "http_request_duration_seconds_bucket", range_seconds, start, end, step, jobs)
     buckets = tsq.sum_by(r, ["job", "le"])
     return tsq.histogram_quantiles(buckets, ["job"], quantiles)
 
@@ -189,73 +189,81 @@ def alert_states(spark: SparkSession, tables_dir: str, hold_seconds: int = 30, s
     return alerts.states(down, ["job", "instance"], start, step, hold_seconds)
 
 
-def _service_down_states(spark, tables_dir, start, end, step):
-    down = _up_down(spark, tables_dir, start, end, step, JOBS)
-    return alerts.states(down, ["job", "instance"], start, step, 30)
+def _steps(true_steps: DataFrame, alertname: str, keys: list[str]) -> DataFrame:
+    """True steps of a rule in the form that all rules share."""
+    column = lambda name: F.col(name) if name in keys else F.lit(None).cast("string").alias(name)
+    key = F.concat_ws(",", *[F.concat(F.lit(f"{k}="), F.col(k)) for k in keys])
+    return true_steps.select(F.lit(alertname).alias("alertname"), column("job"), column("instance"), key.alias("alert_key"), "ts", "value")
 
 
-def alert_service_down(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
-    st = _service_down_states(spark, tables_dir, start, end, step).where(F.col("state") == "firing")
-    return st.select(F.lit("ServiceDown").alias("alertname"), "job", "instance", "ts",
-                     F.lit("critical").alias("severity"),
-                     F.concat(F.col("job"), F.lit(" is unavailable")).alias("summary"), "active_since")
+def _service_down(spark, tables_dir, start, end, step):
+    down = _up_down(spark, tables_dir, start, end, step, JOBS).withColumn("value", F.lit(0.0))
+    return _steps(down, "ServiceDown", ["job", "instance"])
 
 
-def _error_rate_states(spark, tables_dir, start, end, step):
-    ratio = _service_ratio(spark, tables_dir, 300, start, end, step, False)
-    cond = alerts.true_where(ratio, lambda v: v > 0.05).withColumn("rule", F.lit("HighErrorRate"))
-    st = alerts.states(cond.select("rule", "ts"), ["rule"], start, step, 60)
-    return st.join(ratio, "ts")
+def _high_error_rate(spark, tables_dir, start, end, step):
+    ratio = _error_ratio(spark, tables_dir, 300, start, end, step, [])
+    return _steps(alerts.true_where(ratio, lambda v: v > 0.05), "HighErrorRate", [])
 
 
-def alert_error_rate(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
-    st = _error_rate_states(spark, tables_dir, start, end, step).where(F.col("state") == "firing")
-    return st.select(F.lit("HighErrorRate").alias("alertname"), "ts", F.lit("warning").alias("severity"),
-                     "value", "active_since")
+def _high_latency(spark, tables_dir, start, end, step):
+    p95 = _latency(spark, tables_dir, 300, start, end, step, JOBS, [0.95])
+    return _steps(alerts.true_where(p95, lambda v: v > 1), "HighLatency", ["job"])
 
 
-def _latency_states(spark, tables_dir, start, end, step):
-    p95 = _latency(spark, tables_dir, 300, start, end, step, JOBS, [0.95]).drop("quantile")
-    cond = alerts.true_where(p95, lambda v: v > 1)
-    st = alerts.states(cond.select("job", "ts"), ["job"], start, step, 60)
-    return st.join(p95, ["job", "ts"])
+def _high_consumer_lag(spark, tables_dir, start, end, step):
+    total = tsq.sum_by(_consumer_lag(spark, tables_dir, start, end, step), [])
+    return _steps(alerts.true_where(total, lambda v: v > 100), "KafkaConsumerLag", [])
 
 
-def alert_latency(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
-    st = _latency_states(spark, tables_dir, start, end, step).where(F.col("state") == "firing")
-    return st.select(F.lit("HighLatency").alias("alertname"), "job", "ts", F.lit("warning").alias("severity"),
-                     F.concat(F.col("job"), F.lit(" p95 latency is high")).alias("summary"), "value",
-                     "active_since")
+RULES = (_service_down, _high_error_rate, _high_latency, _high_consumer_lag)
 
+#: How long each rule's condition must hold before its alert fires, in seconds.
+HOLD_SECONDS = {"ServiceDown": 30, "HighErrorRate": 60, "HighLatency": 60, "KafkaConsumerLag": 60}
+
+
+def hold_seconds():
+    return F.element_at(F.create_map(*[F.lit(x) for pair in HOLD_SECONDS.items() for x in pair]), F.col("alertname"))
+
+
+def true_alert_steps(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
+    """Every step at which a rule's condition is true: ``(alertname, job, instance, alert_key, ts, value)``."""
+    return reduce(DataFrame.unionByName, (rule(spark, tables_dir, start, end, step) for rule in RULES))
 
-def _lag_states(spark, tables_dir, start, end, step):
-    total = tsq.sum_by(_consumer_lag(spark, tables_dir, start, end, step), [])
-    cond = alerts.true_where(total, lambda v: v > 100).withColumn("rule", F.lit("KafkaConsumerLag"))
-    st = alerts.states(cond.select("rule", "ts"), ["rule"], start, step, 60)
-    return st.join(total, "ts")
+
+def _alert_states(true_steps: DataFrame, start, step) -> DataFrame:
+    return alerts.states(true_steps, ["alertname", "alert_key"], start, step, hold_seconds())
+
+
+def _firing(rule, spark, tables_dir, start, end, step) -> DataFrame:
+    return _alert_states(rule(spark, tables_dir, start, end, step), start, step).where(F.col("state") == "firing")
+
+
+def alert_service_down(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
+    return _firing(_service_down, spark, tables_dir, start, end, step).select(
+        "alertname", "job", "instance", "ts", F.lit("critical").alias("severity"),
+        F.concat(F.col("job"), F.lit(" is unavailable")).alias("summary"), "active_since")
+
+
+def alert_error_rate(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
+    return _firing(_high_error_rate, spark, tables_dir, start, end, step).select(
+        "alertname", "ts", F.lit("warning").alias("severity"), "value", "active_since")
+
+
+def alert_latency(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
+    return _firing(_high_latency, spark, tables_dir, start, end, step).select(
+        "alertname", "job", "ts", F.lit("warning").alias("severity"),
+        F.concat(F.col("job"), F.lit(" p95 latency is high")).alias("summary"), "value", "active_since")
 
 
 def alert_consumer_lag(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
-    st = _lag_states(spark, tables_dir, start, end, step).where(F.col("state") == "firing")
-    return st.select(F.lit("KafkaConsumerLag").alias("alertname"), "ts", F.lit("warning").alias("severity"),
-                     "value", "active_since")
+    return _firing(_high_consumer_lag, spark, tables_dir, start, end, step).select(
+        "alertname", "ts", F.lit("warning").alias("severity"), "value", "active_since")
 
 
 def all_alert_states(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
     """Pending and firing rows of the four rules: ``(alertname, job, instance, alert_key, ts, state, active_since)``."""
-    down = _service_down_states(spark, tables_dir, start, end, step).select(
-        F.lit("ServiceDown").alias("alertname"), "job", "instance",
-        F.format_string("job=%s,instance=%s", "job", "instance").alias("alert_key"), "ts", "state", "active_since")
-    err = _error_rate_states(spark, tables_dir, start, end, step).select(
-        F.lit("HighErrorRate").alias("alertname"), F.lit(None).cast("string").alias("job"),
-        F.lit(None).cast("string").alias("instance"), F.lit("").alias("alert_key"), "ts", "state", "active_since")
-    lat = _latency_states(spark, tables_dir, start, end, step).select(
-        F.lit("HighLatency").alias("alertname"), "job", F.lit(None).cast("string").alias("instance"),
-        F.format_string("job=%s", "job").alias("alert_key"), "ts", "state", "active_since")
-    lag = _lag_states(spark, tables_dir, start, end, step).select(
-        F.lit("KafkaConsumerLag").alias("alertname"), F.lit(None).cast("string").alias("job"),
-        F.lit(None).cast("string").alias("instance"), F.lit("").alias("alert_key"), "ts", "state", "active_since")
-    return down.unionByName(err).unionByName(lat).unionByName(lag)
+    return _alert_states(true_alert_steps(spark, tables_dir, start, end, step), start, step).drop("value")
 
 
 def group_alerts(states: DataFrame) -> DataFrame:
@@ -293,15 +301,11 @@ SLI_SPECS = [
 
 def sli_report(spark: SparkSession, tables_dir: str, start=START, end=END, step=STEP) -> DataFrame:
     """Three verdicts per step; a missing value is 0.0 and NaN fails; the SLO never gates."""
-    from cinepulse.functions.dates import time_grid
-
-    avail = _availability(spark, tables_dir, 120, start, end, step, False) \
-        .select("ts", F.lit("api_availability").alias("name"), "value")
-    err = _service_ratio(spark, tables_dir, 120, start, end, step, False) \
-        .select("ts", F.lit("api_error_rate").alias("name"), "value")
+    shares = _request_shares(spark, tables_dir, 120, start, end, step, []).unpivot(
+        "ts", [F.col("availability").alias("api_availability"), F.col("error_ratio").alias("api_error_rate")], "name", "value")
     p95 = _latency(spark, tables_dir, 120, start, end, step, ["producer"], [0.95]) \
         .select("ts", F.lit("producer_p95_latency_seconds").alias("name"), "value")
-    values = avail.unionByName(err).unionByName(p95)
+    values = shares.unionByName(p95)
     specs = F.array(*[
         F.struct(F.lit(n).alias("name"), F.lit(s).alias("slo"), F.lit(t).alias("failure_threshold"),
                  F.lit(c).alias("comparison"))
