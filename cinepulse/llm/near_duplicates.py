@@ -2,8 +2,8 @@
 
 Candidates come from a similarity join by chosen paths: in each of several independent trees, a document
 follows its own minwise tokens from node to node, so that similar documents tend to meet. Small nodes are
-compared in full; large ones compare everyone with one member and branch on. What this leaves apart among
-the documents of large nodes is found by an exact join on their rarest shingles. All links are confirmed
+compared in full; large ones compare everyone with one member, and those unlike it branch on. What this leaves
+apart among the documents of large nodes is found by an exact join on their rarest shingles. All links are confirmed
 on the full shingle sets before they count.
 """
 
@@ -110,8 +110,8 @@ def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Pairs ``a`` < ``b`` of documents that meet in a node and have similar sketches, and the documents of
     large nodes, of which not all such pairs are found.
 
-    ``docs`` has a row for each distinct shingle set, with its ``paths`` and ``sketch``. Groups of similar
-    documents that no branching can part are held together by the links to each node's first member.
+    ``docs`` has a row for each distinct shingle set, with its ``paths`` and ``sketch``. Documents like a large
+    node's first member are linked with it and stop there, so a large group of copies is not carried on.
     """
     sketches = docs.select("doc_id", "sketch")
     crowded = None
@@ -126,12 +126,14 @@ def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         linked = F.flatten(F.transform("all", lambda a, k: F.transform(later(a, k), lambda b: F.struct(a["doc_id"].alias("a"), b["doc_id"].alias("b")))))
         pairs.append(inside.select(F.explode(linked).alias("pair")).select("pair.*"))
         firsts = large.where("doc_id = first").select("node", F.col("first").alias("a"), F.col("sketch").alias("first_sketch"))
-        pairs.append(large.join(firsts, "node").where(_alike(F.col("sketch"), F.col("first_sketch"))).select("a", F.col("doc_id").alias("b")))
+        compared = stored(large.join(firsts, "node").select("doc_id", "tree", "a", _alike(F.col("sketch"), F.col("first_sketch")).alias("alike")), "compared")
+        pairs.append(compared.where("alike").select("a", F.col("doc_id").alias("b")))
+        apart = compared.where("not alike")
         crowded = large.select("doc_id").distinct() if crowded is None else crowded  # later levels only part these
-        if large.isEmpty():
+        if apart.isEmpty():
             break
         paths = docs.select("doc_id", "paths")
-        nodes = large.select("doc_id", "tree").join(paths, "doc_id").select("doc_id", "tree", F.col("paths")[F.col("tree")].alias("path"))
+        nodes = apart.select("doc_id", "tree").join(paths, "doc_id").select("doc_id", "tree", F.col("paths")[F.col("tree")].alias("path"))
     return reduce(DataFrame.union, pairs).where("a < b").distinct(), crowded
 
 
@@ -147,11 +149,15 @@ def shingle_sets(docs: DataFrame) -> DataFrame:
 
 
 def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs whose full sets share at least LEAST_PERCENT of their union."""
+    """The pairs whose full sets share at least LEAST_PERCENT of their union.
+
+    Many documents are paired with the first of their group, so the sets of ``b`` are attached first and travel
+    to that of ``a``, which is not copied.
+    """
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    both = pairs.join(first, "a").join(second, "b").withColumn("shared", shared)
+    both = pairs.join(second, "b").join(first, "a").withColumn("shared", shared)
     return both.where(100 * F.col("shared") >= LEAST_PERCENT * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
