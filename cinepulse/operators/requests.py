@@ -8,6 +8,8 @@ window. Output size is series x steps, the size of the answer.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -140,37 +142,49 @@ def approx_latency_percentiles(log: DataFrame, block_seconds: int = 300, quantil
         "value", F.col("requests").cast("bigint"))
 
 
-def service_windows(log: DataFrame, sizes=(60, 120, 300, 600), slide_seconds: int = 5) -> DataFrame:
-    """Exact counts per job in sliding windows ``[w, w + size)`` starting every ``slide``.
+WINDOW_SECONDS, SLIDE_SECONDS = (60, 120, 300, 600), 5
+WINDOW_COUNTS = ["requests", "errors", "raised", "slow"]
+
+#: Slides that one task counts windows over, so that a busy job is spread over many tasks.
+SPAN = 720
+
+
+def slide_of(ts: Column, slide_seconds: int = SLIDE_SECONDS) -> Column:
+    return F.floor(F.unix_micros(ts) / F.lit(slide_seconds * MICROS)).cast("bigint")
+
+
+def slide_counts() -> list[Column]:
+    """What is counted per job and slide."""
+    return [F.count(F.lit(1)).alias("requests"), F.count_if(F.col("status") >= 400).alias("errors"),
+            F.count("exception_type").alias("raised"), F.count_if(F.col("duration_seconds") > 1).alias("slow")]
+
+
+def windows_of(slides: DataFrame, changed: DataFrame | None = None, sizes=WINDOW_SECONDS, slide_seconds: int = SLIDE_SECONDS) -> DataFrame:
+    """Counts per job in sliding windows from counts per ``job`` and ``slide``; a window has one request at least.
 
-    Requests are first counted per job and slide-sized bucket (partial
-    aggregation), then each window sums the buckets it covers with a range
-    frame, so a request is never copied per window.
+    Each window sums the slides it covers with a range frame, so no request is copied per window. Slides are dealt
+    into spans, and those at the start of a span also count for windows that begin in the one before. With
+    ``changed`` (``job``, ``slide``), only spans with windows over those slides are returned.
     """
-    slide = slide_seconds * MICROS
-    base = distinct_requests(log).select(
-        "job",
-        (F.floor(F.unix_micros("ts") / F.lit(slide)).cast("bigint")).alias("_b"),
-        F.lit(1).alias("requests"),
-        (F.col("status") >= 400).cast("int").alias("errors"),
-        F.col("exception_type").isNotNull().cast("int").alias("raised"),
-        (F.col("duration_seconds") > 1).cast("int").alias("slow"),
-    ).groupBy("job", "_b").agg(*[F.sum(c).alias(c) for c in ("requests", "errors", "raised", "slow")])
-    out = None
+    reach = max(sizes) // slide_seconds - 1
+    spans = lambda slide: F.explode(F.array_distinct(F.array(F.floor(slide / SPAN), F.floor((slide - reach) / SPAN)))).alias("span")
+    dealt = slides.select("job", "slide", *WINDOW_COUNTS, spans(F.col("slide")))
+    if changed is not None:
+        dealt = dealt.join(changed.select("job", spans(F.col("slide"))).distinct(), ["job", "span"], "left_semi")
+    found = []
     for size in sizes:
         n = size // slide_seconds
-        # Windows that contain at least one bucket: starts b - n + 1 .. b of each bucket.
-        starts = base.select("job", F.explode(F.sequence(F.col("_b") - (n - 1), F.col("_b"))).alias("_w")).distinct()
-        frame = Window.partitionBy("job").orderBy("_b").rangeBetween(0, n - 1)
-        rows = starts.withColumn("_b", F.col("_w")).select("job", "_b", F.lit(1).alias("_marker")) \
-            .unionByName(base.withColumn("_marker", F.lit(0)), allowMissingColumns=True)
-        counted = rows.select(
-            "job", "_b", "_marker",
-            *[F.sum(F.col(c)).over(frame).alias(c) for c in ("requests", "errors", "raised", "slow")],
-        ).where(F.col("_marker") == 1).where(F.col("requests") > 0)
-        part = counted.select(
-            "job", F.lit(size).cast("int").alias("window_seconds"),
-            F.timestamp_micros(F.col("_b") * F.lit(slide)).alias("window_start"),
-            *[F.col(c).cast("bigint").alias(c) for c in ("requests", "errors", "raised", "slow")])
-        out = part if out is None else out.unionByName(part)
-    return out
+        begins = F.explode(F.sequence(F.greatest(F.col("slide") - (n - 1), F.col("span") * SPAN), F.least(F.col("slide"), (F.col("span") + 1) * SPAN - 1)))
+        here = dealt.where(F.col("slide") - (n - 1) < (F.col("span") + 1) * SPAN)
+        starts = here.select("job", "span", begins.alias("slide")).distinct().withColumn("starts", F.lit(True))
+        frame = Window.partitionBy("job", "span").orderBy("slide").rangeBetween(0, n - 1)
+        counted = here.unionByName(starts, allowMissingColumns=True).select("job", "slide", "starts", *[F.sum(c).over(frame).alias(c) for c in WINDOW_COUNTS])
+        found.append(counted.where("starts").select(
+            "job", F.lit(size).cast("int").alias("window_seconds"), F.timestamp_micros(F.col("slide") * (slide_seconds * MICROS)).alias("window_start"),
+            *[F.col(c).cast("bigint").alias(c) for c in WINDOW_COUNTS]))
+    return reduce(DataFrame.unionByName, found)
+
+
+def service_windows(log: DataFrame) -> DataFrame:
+    """Exact counts per job in sliding windows ``[w, w + size)`` over a whole request log."""
+    return windows_of(distinct_requests(log).groupBy("job", slide_of(F.col("ts")).alias("slide")).agg(*slide_counts()))
