@@ -51,18 +51,27 @@ def cohort_activity(days: DataFrame) -> DataFrame:
     )
 
 
+def activity_of(days: DataFrame, cohorts: DataFrame) -> DataFrame:
+    """Like :func:`cohort_activity`, with the users' cohort dates from a table: ``days`` need no earlier history."""
+    return (
+        days.join(cohorts.select("user_id", "cohort_date"), "user_id")
+        .withColumn("day_number", F.datediff("active_date", "cohort_date"))
+        .where(F.col("day_number").between(0, MAX_DAY))
+    )
+
+
 def cohort_sizes(cohorts: DataFrame) -> DataFrame:
     return cohorts.groupBy("cohort_date").agg(F.count(F.lit(1)).cast("bigint").alias("cohort_size"))
 
 
-def retention_curve_from_days(days: DataFrame, start, end, computed_at=None) -> DataFrame:
+def curve_of(activity: DataFrame, start, end, computed_at=None) -> DataFrame:
     """Sparse day 0..7 curve of the cohorts dated in ``[start, end]``.
 
     Day 0 counts every member (each started on its cohort date), so it is the
     cohort size; a day with no returners has no row.
     """
     counts = (
-        cohort_activity(days)
+        activity
         .where(F.col("cohort_date").between(date_lit(start), date_lit(end)))
         .groupBy("cohort_date", "day_number")
         .agg(F.count(F.lit(1)).cast("bigint").alias("users_returned"))
@@ -84,7 +93,7 @@ def retention_curve_from_days(days: DataFrame, start, end, computed_at=None) ->
 def retention_curve(settled: DataFrame, start, end, computed_at=None) -> DataFrame:
     """Curve from settled events: cohorts need all earlier starts, activity up to ``end + 7``."""
     bounded = settled.where(F.col("event_date") <= F.date_add(date_lit(end), MAX_DAY))
-    return retention_curve_from_days(user_days(bounded), start, end, computed_at)
+    return curve_of(cohort_activity(user_days(bounded)), start, end, computed_at)
 
 
 def retention_at(curve: DataFrame, day_number: int, start, end) -> DataFrame:

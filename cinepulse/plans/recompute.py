@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from cinepulse import config, schemas
 from cinepulse.functions.dates import as_date, date_lit, timestamp_lit
-from cinepulse.operators import daily, events, metrics, retention, store
+from cinepulse.operators import daily, events, first_starts, metrics, retention, store
 from cinepulse.plans import published
 from cinepulse.session import run_folder
 from cinepulse.sources.tables import raw_events
@@ -29,20 +29,27 @@ SORT = {
 }
 
 
-def compute_aggregates(raw: DataFrame, start, end, computed_at) -> dict[str, DataFrame]:
-    """Metrics, ranking and cohort curve of ``[start, end]`` under one ``computed_at``.
+def compute_aggregates(raw: DataFrame, dates: list[dt.date], computed_at, cohorts: DataFrame | None = None) -> dict[str, DataFrame]:
+    """Metrics, ranking and cohort curve of the listed dates under one ``computed_at``.
 
-    Only events up to ``end + 7`` days matter (cohort returns), so the scan is
-    bounded there; earlier history stays because cohorts need the first start.
+    Events matter up to seven days after a date (cohort returns). With ``cohorts``, every user's first start, only the
+    dates and those days are read; without, all earlier history is, to find the first starts.
     """
-    bounded = raw.where(F.col("event_date") <= F.date_add(date_lit(end), retention.MAX_DAY))
+    start, end = min(dates), max(dates)
+    if cohorts is None:
+        bounded = raw.where(F.col("event_date") <= F.date_add(date_lit(end), retention.MAX_DAY))
+    else:
+        bounded = raw.where(F.col("event_date").isin(sorted({d + dt.timedelta(days=k) for d in dates for k in range(retention.MAX_DAY + 1)})))
     settled = store.materialise(events.dedupe_events(bounded))
-    summary = daily.daily_summary(settled, start, end)
-    curve = retention.retention_curve(settled, start, end)
+    same_day = settled.where(F.col("event_date").isin(dates))
+    summary = daily.daily_summary(same_day, start, end)
+    days = retention.user_days(settled)
+    activity = retention.cohort_activity(days) if cohorts is None else retention.activity_of(days, cohorts.where(F.col("cohort_date").isin(dates)))
+    curve = retention.curve_of(activity, start, end)
     stamp = timestamp_lit(computed_at)
     return {
         "agg_daily_metrics": metrics.daily_metrics_from(summary, curve, start, end, computed_at),
-        "agg_top_movies_daily": daily.top_movies(daily.movie_views(settled, start, end))
+        "agg_top_movies_daily": daily.top_movies(daily.movie_views(same_day, start, end))
         .withColumn("computed_at", stamp),
         "agg_retention_cohort_daily": curve.withColumn("computed_at", stamp),
     }
@@ -74,14 +81,18 @@ def _date_list(start, end) -> list[dt.date]:
 
 
 def recompute_dates(spark: SparkSession, raw: DataFrame, dates, computed_at, store_dir: str,
-                    serving_dir: str | None = None) -> DataFrame:
-    """Recompute and store the listed dates; return one summary row per date."""
+                    serving_dir: str | None = None, first_starts_dir: str | None = None) -> DataFrame:
+    """Recompute and store the listed dates; return one summary row per date.
+
+    ``first_starts_dir`` names a table kept by :func:`refresh_first_starts`. It must be up to date with ``raw``.
+    """
     listed = sorted({as_date(d) for d in dates})
     if not listed:
         return spark.createDataFrame([], "metric_date date, processed_rows bigint, metrics_rows bigint, "
                                          "top_movies_rows bigint, cohort_rows bigint")
     start, end = listed[0], listed[-1]
-    results = compute_aggregates(raw, start, end, computed_at)
+    cohorts = first_starts.read_first_starts(spark, first_starts_dir) if first_starts_dir else None
+    results = compute_aggregates(raw, listed, computed_at, cohorts)
     keep = [d.isoformat() for d in listed]
     results = {name: df.where(F.col(schemas.AGGREGATE_DATE_COLUMN[name]).isin(keep))
                for name, df in results.items()}
@@ -108,12 +119,16 @@ def recompute_dates(spark: SparkSession, raw: DataFrame, dates, computed_at, sto
 
 def recompute_daily_aggregates(spark: SparkSession, tables_dir: str, start=config.DEFAULT_START,
                                end=config.DEFAULT_END, computed_at=config.DEFAULT_COMPUTED_AT,
-                               store_dir: str | None = None, serving_dir: str | None = None) -> DataFrame:
-    """Recompute a date range into ``store_dir`` and publish it to ``serving_dir``."""
+                               store_dir: str | None = None, serving_dir: str | None = None,
+                               first_starts_dir: str | None = None) -> DataFrame:
+    """Recompute a date range into ``store_dir`` and publish it to ``serving_dir``.
+
+    With ``first_starts_dir`` (see :func:`recompute_dates`), one day takes the events of eight days only.
+    """
     store_dir = store_dir or run_folder(spark, "aggregates")
     serving_dir = serving_dir or f"{store_dir}/_serving"
     return recompute_dates(spark, raw_events(spark, tables_dir), _date_list(start, end), computed_at,
-                           store_dir, serving_dir)
+                           store_dir, serving_dir, first_starts_dir)
 
 
 def read_stored(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
@@ -123,36 +138,25 @@ def read_stored(spark: SparkSession, store_dir: str) -> dict[str, DataFrame]:
 # ---------------------------------------------------------------------------
 # Late data
 
-def affected_between(new_rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
-    """Dates whose aggregates change when ``new_rows`` turn ``before`` into ``after``.
+def affected_by(new_rows: DataFrame, cohorts: DataFrame, moves: DataFrame, known: DataFrame) -> DataFrame:
+    """Dates whose aggregates ``new_rows`` change, with the first reason that applies.
 
     * ``event_date``: the event dates of the new rows;
-    * ``cohort``: cohort dates up to seven days before a new row's date that
-      contain that row's user;
-    * ``cohort_move``: the old and new cohort dates of users whose first start
-      moved.
+    * ``cohort``: cohort dates up to seven days before a new row's date that contain that row's user, from
+      ``cohorts`` (``user_id, cohort_date``);
+    * ``cohort_move``: the dates in ``moves`` (``old_cohort_date, cohort_date``) of users whose first start moved.
 
-    The first reason that applies wins; dates without stored rows are
-    dropped. Everything is joins and group-bys keyed by user or date.
+    Dates that ``known`` (``metric_date``) lacks are dropped. Everything is joins and group-bys keyed by user or date.
     """
-    new_days = new_rows.select("user_id", "event_date").distinct()
-
-    def first_start(df):
-        return events.dedupe_events(df).where(F.col("event_type") == F.lit("VIEW_STARTED")) \
-            .groupBy("user_id").agg(F.min("event_date").alias("cohort_date"))
-
-    now = first_start(after)
-    old = first_start(before).withColumnRenamed("cohort_date", "old_cohort")
+    new_days = first_starts.user_days(new_rows)
     by_event = new_days.select(F.col("event_date").alias("metric_date"), F.lit(1).alias("prio"))
     by_cohort = (
-        new_days.join(now, "user_id")
+        new_days.join(cohorts, "user_id")
         .where(F.col("cohort_date").between(F.date_sub("event_date", retention.MAX_DAY), F.col("event_date")))
         .select(F.col("cohort_date").alias("metric_date"), F.lit(2).alias("prio"))
     )
-    moved = now.join(old, "user_id", "full").where(~F.col("cohort_date").eqNullSafe(F.col("old_cohort")))
-    by_move = moved.select(F.explode(F.array("cohort_date", "old_cohort")).alias("metric_date")) \
+    by_move = moves.select(F.explode(F.array("cohort_date", "old_cohort_date")).alias("metric_date")) \
         .where(F.col("metric_date").isNotNull()).select("metric_date", F.lit(3).alias("prio"))
-    known = after.select(F.col("event_date").alias("metric_date")).distinct()
     reasons = F.array(F.lit("event_date"), F.lit("cohort"), F.lit("cohort_move"))
     return (
         by_event.unionByName(by_cohort).unionByName(by_move)
@@ -162,6 +166,18 @@ def affected_between(new_rows: DataFrame, before: DataFrame, after: DataFrame) -
     )
 
 
+def known_dates(raw: DataFrame) -> DataFrame:
+    return raw.select(F.col("event_date").alias("metric_date")).distinct()
+
+
+def affected_between(new_rows: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Dates whose aggregates change when ``new_rows`` turn ``before`` into ``after`` (see :func:`affected_by`)."""
+    now = retention.first_view_cohorts(events.dedupe_events(after))
+    old = retention.first_view_cohorts(events.dedupe_events(before)).withColumnRenamed("cohort_date", "old_cohort_date")
+    moved = now.join(old, "user_id", "full").where(~F.col("cohort_date").eqNullSafe(F.col("old_cohort_date")))
+    return affected_by(new_rows, now, moved, known_dates(after))
+
+
 def affected_dates(raw: DataFrame, since) -> DataFrame:
     """Dates that rows ingested at or after ``since`` can change (see :func:`affected_between`)."""
     cutoff = timestamp_lit(since)
@@ -184,6 +200,27 @@ def late_event_backfill(spark: SparkSession, tables_dir: str, since, computed_at
     return affected
 
 
+def refresh_first_starts(spark: SparkSession, tables_dir: str, since, user_id: str | None = None, date=None,
+                         first_starts_dir: str | None = None) -> DataFrame:
+    """Keep the stored first starts current: take in rows ingested from ``since`` on, and a purge of one user's day.
+
+    A table that isn't there yet is first built from the rows before ``since``. Returns the users whose cohort moved,
+    as ``user_id, old_cohort_date, cohort_date``. A repeated run changes nothing and returns no one.
+    """
+    folder = first_starts_dir or run_folder(spark, "first-starts")
+    raw = raw_events(spark, tables_dir)
+    if not store.table_exists(spark, folder):
+        first_starts.build_first_starts(raw.where(F.col("ingested_at") < timestamp_lit(since)), folder)
+    changed = first_starts.user_days(raw.where(F.col("ingested_at") >= timestamp_lit(since)))
+    if user_id is not None:
+        purged = (F.col("user_id") == F.lit(user_id)) & (F.col("event_date") == date_lit(date))
+        changed = changed.unionByName(first_starts.user_days(raw.where(purged)))
+        raw = raw.where(~purged)
+    moves = first_starts.find_moves(raw, changed, folder)
+    first_starts.apply_moves(moves, folder)
+    return moves.where(~F.col("cohort_date").eqNullSafe(F.col("old_cohort_date"))).drop("twice")
+
+
 # ---------------------------------------------------------------------------
 # Purge
 

@@ -6,6 +6,7 @@ import os
 import pytest
 
 from cinepulse import schemas
+from cinepulse.operators import first_starts
 from cinepulse.plans import recompute, viewer
 from tests.helpers import spark_rows
 
@@ -138,3 +139,30 @@ def test_purge_rewrites_one_date(spark, fixture_dir, scratch):
     assert not [c for c in cohorts if c[0] == D(2024, 1, 2)]
     served = spark.read.parquet(os.path.join(scratch, "aggs", "_serving", "retention_cohort_daily"))
     assert spark_rows(served.select("cohort_date", "day_number")) == cohorts
+
+
+def test_first_starts_follow_arrivals_newer_copies_and_purges(spark, scratch):
+    """The stored table equals one built from all rows after every change, and reports exactly who moved."""
+    start = lambda user, day, kind="VIEW_STARTED", ingested=None, n=0: (
+        D(2024, 1, day), f"id-{user}-{day}-{n}", user, "m", kind, T(day, 9), "TV", "s", 0, None, ingested or T(day, 10))
+    early = [start(u, d) for u, d in (("a", 5), ("a", 7), ("b", 5), ("c", 6), ("e", 8), ("f", 5), ("f", 9))]
+    late = [start("a", 3, ingested=T(20)), start("b", 5, "LIKED", T(20)), start("c", 9, ingested=T(20)), start("d", 6, ingested=T(21)),
+            start("f", 5, "VIEW_PAUSED", T(21)), start("g", 4, "LIKED", T(20))]
+    spark.createDataFrame(early + late, schemas.RAW_EVENT).write.parquet(f"{scratch}/movie_events_raw.parquet")
+    moved = recompute.refresh_first_starts(spark, scratch, T(15), "e", D(2024, 1, 8), f"{scratch}/firsts")
+    assert spark_rows(moved) == sorted([
+        ("a", D(2024, 1, 5), D(2024, 1, 3)), ("b", D(2024, 1, 5), None), ("d", None, D(2024, 1, 6)), ("e", D(2024, 1, 8), None), ("f", D(2024, 1, 5), D(2024, 1, 9))],
+        key=repr)
+    stored = spark_rows(first_starts.read_first_starts(spark, f"{scratch}/firsts"))
+    assert stored == [("a", D(2024, 1, 3)), ("c", D(2024, 1, 6)), ("d", D(2024, 1, 6)), ("f", D(2024, 1, 9))]
+    assert recompute.refresh_first_starts(spark, scratch, T(15), "e", D(2024, 1, 8), f"{scratch}/firsts").count() == 0
+    assert spark_rows(first_starts.read_first_starts(spark, f"{scratch}/firsts")) == stored
+
+
+def test_one_day_from_stored_first_starts_equals_one_from_all_history(spark, data_dir, scratch):
+    tables, day = os.path.join(data_dir, "sf0.001"), D(2025, 3, 5)
+    first_starts.build_first_starts(recompute.raw_events(spark, tables), f"{scratch}/firsts")
+    recompute.recompute_daily_aggregates(spark, tables, day, day, T(20), f"{scratch}/all")
+    recompute.recompute_daily_aggregates(spark, tables, day, day, T(20), f"{scratch}/day", first_starts_dir=f"{scratch}/firsts")
+    whole, single = (recompute.read_stored(spark, f"{scratch}/{name}") for name in ("all", "day"))
+    assert all(spark_rows(single[name]) == spark_rows(whole[name]) != [] for name in whole)
