@@ -17,11 +17,14 @@ WORD = r"[^\x20\x09-\x0D]+"
 SYMBOLS = "[#*$%&|<>]"
 
 #: Character classes of the first histogram that are counted on their own. The others are symbols, white
-#: space, characters outside ASCII (by their bytes beyond the first) and the rest, which is mostly letters.
-CHARACTER_CLASSES = ("[0-9]", "[.,;:!?'\"()-]")
+#: space, characters outside ASCII (by their bytes beyond the first) and the rest, which is mostly small letters.
+CHARACTER_CLASSES = ("[A-Z]", "[0-9]", "[.,;:!?'\"()-]")
+
+#: Punctuation at either end of a word, where words are joined by single blanks.
+AROUND_WORDS = r"""(?<![^ ])[.,;:!?'"()-]++|[.,;:!?'"()-]++(?![^ ])"""
 
 #: Words of the second histogram; a last bin takes all others.
-COMMON_WORDS = 12
+COMMON_WORDS = 30
 
 #: Fewer words fail outright.
 LEAST_WORDS = 50
@@ -33,8 +36,8 @@ MOST_REPEATED_PERCENT = 50
 JUDGED_WORDS = 100
 
 #: Largest distances (0 to 1) from the references that pass.
-MOST_CHARACTER_DISTANCE = 0.25
-MOST_WORD_DISTANCE = 0.28
+MOST_CHARACTER_DISTANCE = 0.22
+MOST_WORD_DISTANCE = 0.31
 
 
 def let(value: Column, body) -> Column:
@@ -84,12 +87,14 @@ def with_measures(docs: DataFrame) -> DataFrame:
     return with_repeated_words(counted)
 
 
-def word_references(docs: DataFrame) -> DataFrame:
-    """``common`` (words) and ``usual_words`` (their shares, then that of all others) of each ``language``.
+def plain_words(words: Column) -> Column:
+    """Words in lower case without the punctuation around them; those that are nothing else are empty."""
+    return F.split(F.regexp_replace(F.lower(F.array_join(words, " ")), AROUND_WORDS, ""), " ")
 
-    Words are in lower case, with the punctuation that adjoins them.
-    """
-    words = docs.select("language", F.explode(F.regexp_extract_all(F.lower("text"), F.lit(WORD), 0)).alias("word"))
+
+def word_references(docs: DataFrame) -> DataFrame:
+    """``common`` (words) and ``usual_words`` (their shares, then that of all others) of each ``language``."""
+    words = docs.select("language", F.explode(plain_words(F.regexp_extract_all("text", F.lit(WORD), 0))).alias("word"))
     counts = words.groupBy("language", "word").count()
     totals = counts.groupBy("language").agg(F.sum("count").alias("total"))
     ranks = Window.partitionBy("language").orderBy(F.desc("count"), "word")
@@ -122,8 +127,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
         *[F.regexp_count(text, F.lit(c)) for c in CHARACTER_CLASSES], F.col("n_symbols").cast("int"),
         F.length(text) - F.col("word_chars").cast("int"), F.octet_length(text) - F.length(text))
     classes = let(sizes, lambda s: F.concat(s, F.array(F.greatest(F.lit(0), F.length(text) - F.aggregate(s, F.lit(0), lambda a, x: a + x)))))
-    lower = F.split(F.lower(F.array_join("__words", " ")), " ")
-    common = F.filter(lower, lambda w: (F.octet_length(w) <= F.col("longest")) & F.array_contains(known, w))  # most words are longer
+    common = F.filter(plain_words(F.col("__words")), lambda w: (F.octet_length(w) <= F.col("longest")) & F.array_contains(known, w))  # most words are longer
     usual = lambda words: F.concat(
         F.transform(known, lambda c: F.size(F.filter(words, lambda w: w == c))), F.array(F.col("n_words").cast("int") - F.size(words)))
     measured = stored(

@@ -65,8 +65,12 @@ class TextEncoder:
         return found
 
     def new_words(self, words: set[str]) -> dict[str, bytes]:
-        """Ids of words not met before. A full stop or comma after a letter is a token of its own."""
-        ended = {w: w[:-1] for w in words if w[-1] in ".," and w[-2:-1].isalpha()}
+        """Ids of words not met before. A full stop or comma after a letter is a token of its own.
+
+        In lower case, some letters end in a combining mark, which stays with the punctuation.
+        """
+        after_letter = lambda w: w[-2:-1].isalpha() and (w[-2].isascii() or w[-2].lower()[-1].isalpha())
+        ended = {w: w[:-1] for w in words if w[-1] in ".," and after_letter(w)}
         stems = {*(words - ended.keys()), *ended.values()} - self.known.keys()
         new = self.encode_words(list(stems))
         mark = {c: self.whole(c) for c in ".,"} if ended else {}
