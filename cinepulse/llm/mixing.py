@@ -19,19 +19,19 @@ LARGEST_PART, TABULATED = 16, 80
 
 
 def repetition_rates(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float = 1.0) -> DataFrame:
-    """``rate`` for each ``origin``: how often its documents should appear on average.
+    """``__rate`` for each ``__origin``: how often its documents should appear on average.
 
     Sizes are characters of text. The output has ``epochs`` times the input's size. ``weights`` need not
     add up to 1; sources they do not name get none.
     """
-    sizes = docs.groupBy("origin").agg(F.sum(F.length(F.coalesce("text", F.lit(""))) + 1).alias("size"))
+    sizes = docs.groupBy("__origin").agg(F.sum(F.length(F.coalesce("text", F.lit(""))) + 1).alias("size"))
     if weights is None:
         weighted = sizes.withColumn("weight", F.pow("size", F.lit(EXPONENT)))
     else:
-        weighted = sizes.withColumn("weight", F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in weights.items() for x in kv]), F.col("origin")), F.lit(0.0)))
+        weighted = sizes.withColumn("weight", F.coalesce(F.element_at(F.create_map(*[F.lit(x) for kv in weights.items() for x in kv]), F.col("__origin")), F.lit(0.0)))
     totals = weighted.agg(F.sum("size").alias("all_sizes"), F.sum("weight").alias("all_weights"))
     share = F.try_divide(F.col("weight"), F.col("all_weights"))
-    return weighted.crossJoin(F.broadcast(totals)).select("origin", (F.coalesce(share, F.lit(0.0)) * F.col("all_sizes") * epochs / F.col("size")).alias("rate"))
+    return weighted.crossJoin(F.broadcast(totals)).select("__origin", (F.coalesce(share, F.lit(0.0)) * F.col("all_sizes") * epochs / F.col("size")).alias("__rate"))
 
 
 def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs: float = 1.0, seed: int = SEED) -> DataFrame:
@@ -42,18 +42,18 @@ def mix_sources(docs: DataFrame, weights: dict[str, float] | None = None, epochs
     columns of ``docs`` and ``copy``, which counts a row's copies from 1.
     """
     columns = [c for c in docs.columns if c.lower() != "copy"]
-    docs = docs.select(*columns).withColumn("origin", F.coalesce("source", F.lit("")))
-    parts = F.greatest(F.lit(1), F.ceil(F.col("rate") / LARGEST_PART))
-    chance = F.exp(-F.col("rate") / F.col("parts"))
-    grown = lambda a, k: F.struct((a["p"] * F.col("rate") / F.col("parts") / k).alias("p"), F.concat(a["below"], F.array(F.element_at(a["below"], -1) + a["p"] * F.col("rate") / F.col("parts") / k)).alias("below"))
+    docs = docs.select(*columns).withColumn("__origin", F.coalesce("source", F.lit("")))
+    parts = F.greatest(F.lit(1), F.ceil(F.col("__rate") / LARGEST_PART))
+    chance = F.exp(-F.col("__rate") / F.col("__parts"))
+    grown = lambda a, k: F.struct((a["p"] * F.col("__rate") / F.col("__parts") / k).alias("p"), F.concat(a["below"], F.array(F.element_at(a["below"], -1) + a["p"] * F.col("__rate") / F.col("__parts") / k)).alias("below"))
     table = F.aggregate(F.sequence(F.lit(1), F.lit(TABULATED)), F.struct(chance.alias("p"), F.array(chance).alias("below")), grown)["below"]
-    rates = stored(repetition_rates(docs, weights, epochs), "rates").withColumn("parts", parts).withColumn("below", table)
+    rates = stored(repetition_rates(docs, weights, epochs), "rates").withColumn("__parts", parts).withColumn("__below", table)
 
     own = F.xxhash64(F.lit(seed), "doc_id", "text")
     uniform = lambda k: F.shiftrightunsigned(F.xxhash64(own, k), 11) / F.lit(float(1 << 53))
-    drawn = lambda k: F.transform(F.array(uniform(k)), lambda u: F.size(F.filter("below", lambda b: b <= u)))[0]
-    count = F.aggregate(F.transform(F.sequence(F.lit(1), F.col("parts")), drawn), F.lit(0), lambda a, x: a + x)
-    repeated = docs.join(small_side(rates), "origin").withColumn("__copies", count).where("__copies > 0")
+    drawn = lambda k: F.transform(F.array(uniform(k)), lambda u: F.size(F.filter("__below", lambda b: b <= u)))[0]
+    count = F.aggregate(F.transform(F.sequence(F.lit(1), F.col("__parts")), drawn), F.lit(0), lambda a, x: a + x)
+    repeated = docs.join(small_side(rates), "__origin").withColumn("__copies", count).where("__copies > 0")
     placed = repeated.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("__copies")))).withColumn("__place", F.xxhash64(own, F.lit("place"), "copy"))
     return placed.repartition("__place").sortWithinPartitions("__place").select(*columns, "copy")
 

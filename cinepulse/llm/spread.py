@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -47,6 +48,18 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], into:
     )
 
 
+def with_row_key(rows: DataFrame, into: str) -> DataFrame:
+    """Add a number for each row that stays the same when ``rows`` are read again, whatever the columns hold.
+
+    It comes from the row's place in its file. Rows that aren't simply read from files are stored first.
+    """
+    try:
+        rows.select("_metadata.row_index")
+    except AnalysisException:
+        rows = stored(rows, "rows")
+    return rows.withColumn(into, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+
+
 def small_side(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
     """Mark ``rows`` for broadcast if they are few; larger ones are left to a shuffled join.
 

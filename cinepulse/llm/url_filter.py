@@ -2,7 +2,8 @@
 
 For each host, path segments that vary from page to page become wildcards, which leaves a small tree of
 path templates. Pages that a rule decides serve as labels: a template whose labelled pages are nearly all
-blocked is blocked as a whole.
+blocked is blocked as a whole. A template without labels on its host takes the verdict of the same template on
+other hosts, as sites of one kind are laid out alike.
 """
 
 from __future__ import annotations
@@ -34,6 +35,9 @@ SIMILAR_ERRORS = 1.64
 SMOOTHING, UNLABELLED = 4, 50
 LEAST_BLOCKED = 0.9
 
+#: Hosts that must have labels for a template before others take its verdict from them.
+LEAST_HOSTS = 5
+
 
 def with_address(pages: DataFrame) -> DataFrame:
     """Add ``host`` (A-Z in lower case) and ``path``; both empty for null and for texts without ``://``."""
@@ -66,35 +70,45 @@ def with_template(pages: DataFrame) -> DataFrame:
     fixed = (
         places.where(F.col("count") >= FIXED_PAGES).join(totals, ["host", "depth"])
         .where((F.col("count") >= FIXED_SHARE * F.col("total")) | F.col("ruled"))
-        .groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("fixed"))
+        .groupBy("host").agg(F.collect_set(F.concat_ws("/", "depth", "segment")).alias("__fixed"))
     )
-    template = F.transform(segments, lambda s, k: F.when(F.array_contains("fixed", F.concat_ws("/", k, s)), s).otherwise("*"))
+    template = F.transform(segments, lambda s, k: F.when(F.array_contains("__fixed", F.concat_ws("/", k, s)), s).otherwise("*"))
     return (
         pages.join(small_side(stored(fixed, "path-segments")), "host", "left")
-        .withColumn("fixed", F.coalesce("fixed", F.array().cast("array<string>")))
+        .withColumn("__fixed", F.coalesce("__fixed", F.array().cast("array<string>")))
         .withColumn("template", F.concat(F.lit("/"), F.array_join(template, "/")))
-        .drop("fixed")
+        .drop("__fixed")
     )
 
 
-def blocked_templates(pages: DataFrame) -> DataFrame:
-    """Templates (``host``, ``template``) to block, from pages with a ``label`` (allow, block or null).
+def is_blocked(bad: Column, known: Column, unlabelled: Column) -> Column:
+    """Whether the smoothed share of blocked pages among the labelled ones is large enough."""
+    added = F.greatest(F.lit(SMOOTHING), unlabelled / UNLABELLED)
+    return (bad + added / 2) / (known + added) >= LEAST_BLOCKED
+
+
+def labelled_templates(branches: DataFrame) -> DataFrame:
+    """``own_verdict`` for each ``host`` and ``template`` with labels: whether to block it.
 
     A template's last fixed segment tells it from its siblings. Where its share of blocked pages is like
-    that of all siblings together, it is judged by their pooled pages. Templates without labels never are
-    blocked, and those without fixed segments have no siblings.
+    that of all siblings together, it is judged by their pooled pages. Those without fixed segments have no siblings.
     """
-    branches = pages.groupBy("host", "template").agg(
-        F.count("label").alias("known"), F.count(F.when(F.col("label") == "block", 1)).alias("bad"), F.count(F.when(F.col("label").isNull(), 1)).alias("open")
-    ).where("known > 0")
     siblings = Window.partitionBy("host", F.col("template").rlike("[^*/]"), F.regexp_replace("template", "/[^*/][^/]*((?:/\\*)*)$", "/*$1"))
-    pooled = branches.withColumn("all_known", F.sum("known").over(siblings)).withColumn("all_bad", F.sum("bad").over(siblings)).withColumn("all_open", F.sum("open").over(siblings))
+    pooled = branches.where("known > 0")
+    for name in ("known", "bad", "open"):
+        pooled = pooled.withColumn(f"all_{name}", F.sum(name).over(siblings))
     share = F.col("all_bad") / F.col("all_known")
-    error = F.sqrt(share * (1 - share) / F.col("known"))
-    alike = F.abs(F.col("bad") / F.col("known") - share) <= SIMILAR_ERRORS * error
-    bad, known = F.when(alike, F.col("all_bad")).otherwise(F.col("bad")), F.when(alike, F.col("all_known")).otherwise(F.col("known"))
-    added = F.greatest(F.lit(SMOOTHING), F.when(alike, F.col("all_open")).otherwise(F.col("open")) / UNLABELLED)
-    return pooled.where((bad + added / 2) / (known + added) >= LEAST_BLOCKED).select("host", "template")
+    alike = F.abs(F.col("bad") / F.col("known") - share) <= SIMILAR_ERRORS * F.sqrt(share * (1 - share) / F.col("known"))
+    either = lambda name: F.when(alike, F.col(f"all_{name}")).otherwise(F.col(name))
+    return pooled.select("host", "template", is_blocked(either("bad"), either("known"), either("open")).alias("own_verdict"))
+
+
+def shared_templates(branches: DataFrame) -> DataFrame:
+    """``shared_verdict`` for each ``template`` with a fixed segment that has labels on LEAST_HOSTS hosts or more."""
+    pooled = branches.where(F.col("template").rlike("[^*/]")).groupBy("template").agg(
+        F.sum("bad").alias("bad"), F.sum("known").alias("known"), F.sum("open").alias("open"), F.count_if(F.col("known") > 0).alias("hosts"))
+    verdict = is_blocked(F.col("bad"), F.col("known"), F.col("open"))
+    return pooled.where(F.col("hosts") >= LEAST_HOSTS).select("template", verdict.alias("shared_verdict"))
 
 
 def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES) -> DataFrame:
@@ -107,9 +121,15 @@ def judge_urls(pages: DataFrame, rules: tuple[tuple[str, str, str], ...] = RULES
     named = F.size(F.filter(F.split(F.coalesce(first_rule(rules, 2), F.lit("")), "/"), lambda s: s != ""))
     ruled = stored(pages.withColumn("rule", first_rule(rules)).withColumn("label", first_rule(rules, 0)).withColumn("named", named), "page-addresses")
     judged = with_template(ruled)
-    blocked = small_side(stored(blocked_templates(judged), "blocked-templates").withColumn("__blocked", F.lit(True)))
-    learned = F.when(F.col("__blocked"), "block").otherwise("allow")
-    return judged.join(blocked, ["host", "template"], "left").withColumn("verdict", F.coalesce("label", learned)).drop("label", "named", "__blocked")
+    branches = stored(judged.groupBy("host", "template").agg(
+        F.count("label").alias("known"), F.count_if(F.col("label") == "block").alias("bad"), F.count_if(F.col("label").isNull()).alias("open")), "templates")
+    own = small_side(stored(labelled_templates(branches).withColumnRenamed("own_verdict", "__own"), "own-verdicts"))
+    shared = small_side(stored(shared_templates(branches).withColumnRenamed("shared_verdict", "__shared"), "shared-verdicts"))
+    learned = F.when(F.coalesce("__own", "__shared", F.lit(False)), "block").otherwise("allow")
+    return (
+        judged.join(own, ["host", "template"], "left").join(shared, "template", "left")
+        .withColumn("verdict", F.coalesce("label", learned)).drop("label", "named", "__own", "__shared")
+    )
 
 
 def judge_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

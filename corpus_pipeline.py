@@ -10,24 +10,31 @@ from cinepulse.llm.near_duplicates import group_near_duplicates
 from cinepulse.llm.packing import pack, token_pieces
 from cinepulse.llm.quality_rules import judge_quality
 from cinepulse.llm.secret_scan import masked
-from cinepulse.llm.spread import small_side, stored
+from cinepulse.llm.spread import small_side, stored, with_row_key
 from cinepulse.llm.token_ids import tokenizer_file
 from cinepulse.sources.tables import read_table
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """``docs`` but for those whose ``doc_id`` is in ``rejected``; rows without an id stay."""
-    return docs.join(small_side(stored(rejected.select("doc_id"), "rejected")), "doc_id", "left_anti").select(*docs.columns)
+    """``docs``, keyed by ``__row``, but for the ``rejected`` rows."""
+    return docs.join(small_side(stored(rejected.select("__row"), "rejected")), "__row", "left_anti").drop("__row")
 
 
 def drop_junk(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that the quality rules keep."""
-    return without(docs, judge_quality(docs).where("not kept"))
+    """Documents that the quality rules keep. Each row is judged on its own, also where ids repeat or are missing."""
+    docs = with_row_key(docs, "__row")
+    judged = judge_quality(docs.select(F.col("__row").alias("doc_id"), "text", "lang"))
+    return without(docs, judged.where("not kept").select(F.col("doc_id").alias("__row")))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return without(docs, group_near_duplicates(docs).where("not kept"))
+    """One document of each group of near duplicates: the one with the smallest id. Rows without an id come last."""
+    docs = with_row_key(docs, "__row")
+    groups = group_near_duplicates(docs.select(F.col("__row").alias("doc_id"), "text")).where("n_shingles > 0")
+    members = stored(groups.select(F.col("doc_id").alias("__row"), "component_id").join(docs.select("__row", "doc_id"), "__row"), "group-members")
+    first = members.groupBy("component_id").agg(F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row")).alias("first"), F.count(F.lit(1)).alias("size"))
+    others = members.join(first.where("size > 1"), "component_id").where("__row <> first.__row")
+    return without(docs, others)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
