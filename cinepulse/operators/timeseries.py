@@ -2,8 +2,9 @@
 
 A series is a metric plus its label map compared as a set of pairs, keyed
 here by the JSON text of the sorted pairs. All work is windows partitioned by
-that key, so a series' samples stay in one task and nothing is copied per
-evaluation step:
+that key and a block of time, so that a long series is spread over many tasks.
+Samples that the steps of the next block can see are copied there, and nothing
+is copied per evaluation step:
 
 * instant look-ups ("latest sample at or before t, at most 5 minutes old")
   give each sample the grid steps between it and the next sample;
@@ -21,6 +22,9 @@ from cinepulse.functions.dates import timestamp_lit
 
 MICROS = 1_000_000
 
+#: Steps are evaluated in blocks of this length at least, in seconds.
+BLOCK_SECONDS = 3600
+
 
 def series_key(labels: Column) -> Column:
     return F.to_json(F.array_sort(F.map_entries(labels)))
@@ -51,6 +55,15 @@ def _visible(keyed: DataFrame, start, end, seconds: int) -> DataFrame:
     return keyed.where((F.col("ts") >= since) & (F.col("ts") <= timestamp_lit(end)))
 
 
+def _in_blocks(keyed: DataFrame, reach_seconds: int) -> tuple[DataFrame, Column, Column]:
+    """Samples with each ``_block`` whose steps can see them, and the block's first and last microsecond."""
+    length = max(BLOCK_SECONDS, reach_seconds) * MICROS
+    block = lambda micros: F.floor(micros / F.lit(length)).cast("bigint")
+    at = F.unix_micros("ts")
+    dealt = keyed.withColumn("_block", F.explode(F.array_distinct(F.array(block(at), block(at + reach_seconds * MICROS)))))
+    return dealt, F.col("_block") * length, (F.col("_block") + 1) * length - 1
+
+
 def _micros(ts: Column) -> Column:
     return F.unix_micros(ts)
 
@@ -62,15 +75,15 @@ def as_of(keyed: DataFrame, start, end, step_seconds: int, lookback_seconds: int
     ``t <= ts + lookback``; its steps are exploded from that bounded interval,
     so output rows are produced directly without a join.
     """
-    keyed = _visible(keyed, start, end, lookback_seconds)
+    keyed, block_start, block_end = _in_blocks(_visible(keyed, start, end, lookback_seconds), lookback_seconds)
     s0 = _micros(timestamp_lit(start))
     e0 = _micros(timestamp_lit(end))
     step = F.lit(step_seconds * MICROS)
-    w = Window.partitionBy("series_key").orderBy("ts")
+    w = Window.partitionBy("series_key", "_block").orderBy("ts")
     nxt = F.lead(_micros(F.col("ts"))).over(w)
     ts_us = _micros(F.col("ts"))
-    upper = F.least(F.coalesce(nxt - 1, F.lit(2 ** 62)), ts_us + F.lit(lookback_seconds * MICROS), e0)
-    first_k = F.greatest(F.ceil((ts_us - s0) / step), F.lit(0)).cast("bigint")
+    upper = F.least(F.coalesce(nxt - 1, F.lit(2 ** 62)), ts_us + F.lit(lookback_seconds * MICROS), e0, block_end)
+    first_k = F.greatest(F.ceil((F.greatest(ts_us, block_start) - s0) / step), F.lit(0)).cast("bigint")
     last_k = F.floor((upper - s0) / step).cast("bigint")
     return (
         keyed.withColumn("_first_k", first_k).withColumn("_last_k", last_k)
@@ -82,22 +95,22 @@ def as_of(keyed: DataFrame, start, end, step_seconds: int, lookback_seconds: int
     )
 
 
-def _markers(keyed: DataFrame, start, end, step_seconds: int, range_seconds: int) -> DataFrame:
+def _markers(keyed: DataFrame, start, end, step_seconds: int, range_seconds: int, block_start: Column, block_end: Column) -> DataFrame:
     """One row per series and grid step that can see a sample of the series."""
     s0 = _micros(timestamp_lit(start))
     e0 = _micros(timestamp_lit(end))
     step = F.lit(step_seconds * MICROS)
-    spans = keyed.groupBy("series_key").agg(
+    spans = keyed.groupBy("series_key", "_block").agg(
         F.first("metric").alias("metric"), F.first("labels").alias("labels"),
         F.min(_micros(F.col("ts"))).alias("_lo"), F.max(_micros(F.col("ts"))).alias("_hi"))
-    first_k = F.greatest(F.ceil((F.col("_lo") - s0) / step), F.lit(0)).cast("bigint")
-    last_k = F.floor((F.least(F.col("_hi") + F.lit(range_seconds * MICROS), e0) - s0) / step).cast("bigint")
+    first_k = F.greatest(F.ceil((F.greatest("_lo", block_start) - s0) / step), F.lit(0)).cast("bigint")
+    last_k = F.floor((F.least(F.col("_hi") + F.lit(range_seconds * MICROS), e0, block_end) - s0) / step).cast("bigint")
     return (
         spans.withColumn("_first_k", first_k).withColumn("_last_k", last_k)
         .where(F.col("_last_k") >= F.col("_first_k"))
-        .select("series_key", "metric", "labels",
+        .select("series_key", "_block", "metric", "labels",
                 F.explode(F.sequence("_first_k", "_last_k")).alias("_k"))
-        .select("series_key", "metric", "labels", (s0 + F.col("_k") * step).alias("_t"))
+        .select("series_key", "_block", "metric", "labels", (s0 + F.col("_k") * step).alias("_t"))
     )
 
 
@@ -106,23 +119,23 @@ def increase(keyed: DataFrame, start, end, step_seconds: int, range_seconds: int
 
     No row where the range holds fewer than two samples.
     """
-    keyed = _visible(keyed, start, end, range_seconds)
-    w = Window.partitionBy("series_key").orderBy("ts")
+    keyed, block_start, block_end = _in_blocks(_visible(keyed, start, end, range_seconds), range_seconds)
+    w = Window.partitionBy("series_key", "_block").orderBy("ts")
     prev = F.lag("value").over(w)
     step_inc = F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev) \
         .otherwise(F.col("value"))
     samples = (
         keyed.withColumn("_inc", step_inc)
         .withColumn("_cum", F.sum("_inc").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .select("series_key", _micros(F.col("ts")).alias("_t"), F.col("value").alias("_v"), "_cum",
+        .select("series_key", "_block", _micros(F.col("ts")).alias("_t"), F.col("value").alias("_v"), "_cum",
                 F.lit(0).alias("_is_marker"))
     )
-    marks = _markers(keyed, start, end, step_seconds, range_seconds).select(
-        "series_key", "_t", F.lit(None).cast("double").alias("_v"), F.lit(None).cast("double").alias("_cum"),
+    marks = _markers(keyed, start, end, step_seconds, range_seconds, block_start, block_end).select(
+        "series_key", "_block", "_t", F.lit(None).cast("double").alias("_v"), F.lit(None).cast("double").alias("_cum"),
         F.lit(1).alias("_is_marker"), "metric", "labels")
     rows = samples.withColumn("metric", F.lit(None).cast("string")) \
         .withColumn("labels", F.lit(None).cast("map<string,string>")).unionByName(marks)
-    frame = Window.partitionBy("series_key").orderBy("_t").rangeBetween(-range_seconds * MICROS, 0)
+    frame = Window.partitionBy("series_key", "_block").orderBy("_t").rangeBetween(-range_seconds * MICROS, 0)
     sample_t = F.when(F.col("_is_marker") == 0, F.col("_t"))
     looked = rows.select(
         "series_key", "metric", "labels", "_t", "_is_marker",

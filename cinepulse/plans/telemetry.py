@@ -106,9 +106,11 @@ def error_ratio(spark: SparkSession, tables_dir: str, range_seconds: int = 300,
 
 def availability(spark: SparkSession, tables_dir: str, range_seconds: int = 120, start=START, end=END,
                  step=STEP) -> DataFrame:
+    """Share of requests not answered with a 5xx status per job; absent where only 5xx series have a rate."""
     requests_ = _rates(spark, tables_dir, "http_requests_total", range_seconds, start, end, step, JOBS)
-    answered = F.coalesce(F.sum(F.when(~tsq.label("status").rlike("^5..$"), F.col("value"))), F.lit(0.0))
-    return requests_.groupBy(tsq.label("job").alias("job"), "ts").agg((answered / F.greatest(F.sum("value"), F.lit(0.001))).alias("value"))
+    answered = F.sum(F.when(~tsq.label("status").rlike("^5..$"), F.col("value")))
+    shares = requests_.groupBy(tsq.label("job").alias("job"), "ts").agg((answered / F.greatest(F.sum("value"), F.lit(0.001))).alias("value"))
+    return shares.where("value is not null")
 
 
 def _latency(spark, tables_dir, range_seconds, start, end, step, jobs, quantiles):
