@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinepulse.functions.dates import timestamp_lit
+from cinepulse.operators import store
 
 MICROS = 1_000_000
 
@@ -105,25 +106,56 @@ def _blocks(log: DataFrame, block_seconds: int) -> DataFrame:
     return distinct_requests(log).withColumn("block_start", start)
 
 
-def exact_latency_percentiles(log: DataFrame, block_seconds: int = 300,
-                              quantiles=(0.5, 0.95, 0.99)) -> DataFrame:
+#: Ranges that a span of durations is cut into while a rank is narrowed down, and how many durations may then be sorted.
+RANGES, SORTED_DURATIONS = 1000, 100_000
+
+#: Tables of up to so many rows are sent to every task.
+SMALL_TABLE = 200_000
+
+
+def _narrowed(values: DataFrame, targets: DataFrame) -> DataFrame:
+    """Cut each target's range into RANGES and keep the one that holds its rank."""
+    block = ["job", "block_start", "low", "high"]
+    part = F.least(F.floor((F.col("duration_seconds") - F.col("low")) / (F.col("high") - F.col("low")) * RANGES), F.lit(RANGES - 1))
+    counted = values.join(_small(targets.select(*block).distinct()), ["job", "block_start"]).where(F.col("duration_seconds").between(F.col("low"), F.col("high"))) \
+        .groupBy(*block, part.alias("part")).agg(
+            F.count(F.lit(1)).alias("count"), F.min("duration_seconds").alias("least"), F.max("duration_seconds").alias("most"))
+    earlier = Window.partitionBy(*block).orderBy("part").rowsBetween(Window.unboundedPreceding, -1)  # RANGES rows at most
+    placed = counted.withColumn("before", F.coalesce(F.sum("count").over(earlier), F.lit(0)))
+    holds = (F.col("rank") > F.col("before")) & (F.col("rank") <= F.col("before") + F.col("count"))
+    return targets.drop("inside").join(placed, block).where(holds).select(
+        "job", "block_start", "requests", "quantile", (F.col("rank") - F.col("before")).alias("rank"),
+        F.col("least").alias("low"), F.col("most").alias("high"), F.col("count").alias("inside"))
+
+
+def _small(rows: DataFrame) -> DataFrame:
+    """Mark a stored table for broadcast if it has few rows."""
+    return F.broadcast(rows) if rows.limit(SMALL_TABLE + 1).count() <= SMALL_TABLE else rows
+
+
+def exact_latency_percentiles(log: DataFrame, block_seconds: int = 300, quantiles=(0.5, 0.95, 0.99)) -> DataFrame:
     """Smallest duration with at least ``ceil(q*n)`` of the block's durations at or below it.
 
-    Block sizes come from a grouped count; the ranks are read with a
-    ``row_number`` over the block sorted by duration (an external sort that
-    spills), so no block is held in memory as a whole.
+    Each rank is narrowed down: the durations of a block are counted in ranges, which adds up within tasks first, and
+    the range that holds the rank is cut again, until few durations are left or all are equal. Only those are sorted,
+    so no task reads a whole block.
     """
-    blocks = _blocks(log, block_seconds)
-    sizes = blocks.groupBy("job", "block_start").agg(F.count(F.lit(1)).alias("requests"))
-    targets = sizes.select("job", "block_start", "requests",
-                           F.explode(F.array(*[F.lit(q) for q in quantiles])).alias("quantile")) \
-        .withColumn("_rank", F.ceil(F.col("quantile") * F.col("requests")).cast("bigint"))
-    w = Window.partitionBy("job", "block_start").orderBy("duration_seconds", "request_id")
-    ranked = blocks.select("job", "block_start", "duration_seconds",
-                           F.row_number().over(w).cast("bigint").alias("_rank"))
-    return targets.join(ranked, ["job", "block_start", "_rank"]).select(
-        "job", "block_start", "quantile", F.col("duration_seconds").alias("value"),
-        F.col("requests").cast("bigint"))
+    values = store.materialise(_blocks(log, block_seconds).select("job", "block_start", "duration_seconds"))
+    sizes = values.groupBy("job", "block_start").agg(
+        F.count(F.lit(1)).alias("requests"), F.min("duration_seconds").alias("low"), F.max("duration_seconds").alias("high"))
+    wanted = F.explode(F.array(*[F.lit(q) for q in quantiles])).alias("quantile")
+    targets = store.materialise(sizes.select("job", "block_start", "requests", "low", "high", wanted).select(
+        "job", "block_start", "requests", "quantile", F.ceil(F.col("quantile") * F.col("requests")).cast("bigint").alias("rank"),
+        "low", "high", F.col("requests").alias("inside")))
+    many = (F.col("inside") > SORTED_DURATIONS) & (F.col("low") < F.col("high")) & (F.col("high") < float("inf"))
+    while not targets.where(many).isEmpty():
+        targets = store.materialise(targets.where(~many).unionByName(_narrowed(values, targets.where(many))))
+    ranges = ["job", "block_start", "low", "high"]
+    left = values.join(_small(targets.where("low < high").select(*ranges).distinct()), ["job", "block_start"]) \
+        .where(F.col("duration_seconds").between(F.col("low"), F.col("high")))
+    ranked = left.withColumn("rank", F.row_number().over(Window.partitionBy(*ranges).orderBy("duration_seconds")).cast("bigint"))
+    found = targets.join(ranked, [*ranges, "rank"]).unionByName(targets.where("low = high").withColumn("duration_seconds", F.col("low")))
+    return found.select("job", "block_start", "quantile", F.col("duration_seconds").alias("value"), F.col("requests").cast("bigint"))
 
 
 def approx_latency_percentiles(log: DataFrame, block_seconds: int = 300, quantiles=(0.5, 0.95, 0.99),

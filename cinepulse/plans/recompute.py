@@ -75,7 +75,7 @@ def publish(spark: SparkSession, staged: dict[str, DataFrame], serving_dir: str)
     published.write_serving(spark, state, serving_dir)
 
 
-def _date_list(start, end) -> list[dt.date]:
+def date_list(start, end) -> list[dt.date]:
     s, e = as_date(start), as_date(end)
     return [s + dt.timedelta(days=i) for i in range((e - s).days + 1)]
 
@@ -127,7 +127,7 @@ def recompute_daily_aggregates(spark: SparkSession, tables_dir: str, start=confi
     """
     store_dir = store_dir or run_folder(spark, "aggregates")
     serving_dir = serving_dir or f"{store_dir}/_serving"
-    return recompute_dates(spark, raw_events(spark, tables_dir), _date_list(start, end), computed_at,
+    return recompute_dates(spark, raw_events(spark, tables_dir), date_list(start, end), computed_at,
                            store_dir, serving_dir, first_starts_dir)
 
 

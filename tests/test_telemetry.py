@@ -69,8 +69,10 @@ def test_raised_request_counts_twice(spark):
     assert sorted(r["error_type"] for r in errs) == ["RuntimeError", "http_500"]
 
 
+@pytest.mark.parametrize("few", [100_000, 3])
 @pytest.mark.parametrize("name", ["request_counters", "error_counters", "exact_latency_percentiles"])
-def test_log_jobs_match_sql(spark, data_dir, name):
+def test_log_jobs_match_sql(spark, data_dir, name, few, monkeypatch):
+    monkeypatch.setattr(requests, "SORTED_DURATIONS", few)
     from tests.helpers import assert_same
     tables = os.path.join(data_dir, "sf0.001")
     sql = getattr(telemetry, name.upper() + "_SQL")
