@@ -3,7 +3,8 @@
 A text is a set of passages: its lines, cut further after words that the words around them choose, so that
 an edit moves no cut but those beside it. Its fingerprint is an
 invertible Bloom lookup table of their digests. Subtracting two tables cancels what the texts share, and
-peeling lists the rest. Where too much differs for the table's size, larger ones are tried.
+peeling lists the rest. Tables are as large as the expected difference asks for, and larger ones are tried where
+that was not enough.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinepulse.llm.spread import stored
+from cinepulse.llm.spread import small_side, stored
 from cinepulse.sources.tables import read_table
 
 #: A passage ends after each word whose hash is the least among so many words before and after it. Passages
@@ -24,6 +25,9 @@ AROUND = 3
 #: A table has three parts, and each digest lies in one cell of each. Cells of a part in a fingerprint:
 PART_CELLS = 8
 
+#: Cells of a part for each digest that is expected to differ. Peeling nearly always succeeds from 0.41 on.
+CELLS_FOR_EACH = 0.55
+
 #: Each peeling round takes the digests that lie alone in a cell of one part.
 ROUNDS = 12
 
@@ -39,7 +43,7 @@ def passages(text: Column) -> Column:
 
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\s]++|\n"), 0)
     lines = F.split(bound(words, lambda ws: bound(F.transform(ws, lambda w: F.xxhash64(w)), lambda hs: marked(ws, hs))), "\n")
-    return F.array_distinct(F.transform(F.filter(F.transform(lines, lambda p: F.trim(p)), lambda p: p != ""), lambda p: F.xxhash64(p)))
+    return F.array_distinct(F.transform(F.filter(F.transform(lines, lambda p: F.trim(p)), lambda p: p != ""), lambda p: F.hash(p)))
 
 
 def cell(digest: Column, part: int, cells: Column, attempt: int = 0) -> Column:
@@ -54,17 +58,15 @@ def fingerprint(digests: Column) -> Column:
     def entry(number: Column) -> Column:
         part = F.floor(number / PART_CELLS)
         here = F.filter(digests, lambda d: part * cells + F.pmod(F.xxhash64(d, part.cast("int"), F.lit(0)), cells) == number)
-        return F.transform(F.array(here), lambda h: F.concat(F.hex(F.size(h)), F.lit("."), F.hex(F.aggregate(h, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d)))))[0]
+        return F.transform(F.array(here), lambda h: F.concat(F.hex(F.size(h)), F.lit("."), F.hex(F.aggregate(h, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d.cast("long"))))))[0]
 
     return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3 * PART_CELLS - 1)), entry), " ")
 
 
 def _peeled(pairs: DataFrame, attempt: int) -> DataFrame:
-    """Subtract and peel the tables of ``left`` and ``right`` for each ``pair``: ``differing`` digests, and
-    ``cells`` that could not be resolved. ``pairs`` are partitioned by
-    pair, so all rounds run within one stage."""
-    size = F.size("left") + F.size("right")
-    cells = F.lit(PART_CELLS) if attempt == 0 else F.greatest(F.lit(PART_CELLS), F.ceil(size * 0.6 * 2 ** (attempt - 1)).cast("int"))
+    """Subtract and peel the tables of ``left`` and ``right`` for each ``pair``: ``differing`` digests, and how many
+    cells are ``unresolved``. ``pairs`` are partitioned by pair, so all rounds run within one stage."""
+    cells = F.greatest(F.lit(PART_CELLS), F.ceil(F.col("expected") * CELLS_FOR_EACH * 2**attempt).cast("int"))
     signed = lambda side, n: F.transform(side, lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n")))
     entry = lambda at, n, digest, check: F.struct(at.cast("long").alias("at"), n.alias("n"), digest.alias("digest"), check.alias("check"))
     check = lambda digest: F.xxhash64(digest, F.lit("check"))
@@ -88,17 +90,17 @@ def _peeled(pairs: DataFrame, attempt: int) -> DataFrame:
 def differing_passages(pairs: DataFrame) -> DataFrame:
     """How many passages only one text of each ``pair`` has, from the digests in ``left`` and ``right``.
 
-    The first attempt subtracts tables of the fingerprints' size; pairs that cannot be peeled get larger
-    and larger ones until all can. Pairs without any difference have no row.
+    ``expected`` guesses that number. Pairs that cannot be peeled get larger and larger tables until all can. Pairs
+    without any difference have no row.
     """
-    left, done = pairs.repartition("pair"), []
+    left, done = pairs, []
     for attempt in count():
-        peeled = stored(_peeled(left, attempt), "peeled")
+        peeled = stored(_peeled(left.repartition("pair"), attempt), "peeled")
         done.append(peeled.where("unresolved = 0").select("pair", "differing"))
         failed = peeled.where("unresolved > 0").select("pair")
         if failed.isEmpty():
             return reduce(DataFrame.union, done)
-        left = left.join(failed.hint("merge"), "pair")  # keeps each pair's rows together
+        left = pairs.join(small_side(failed), "pair")
 
 
 def following(docs: DataFrame) -> DataFrame:
@@ -115,7 +117,7 @@ def following(docs: DataFrame) -> DataFrame:
     after = firsts.withColumn("after", F.coalesce(F.lead("first").over(Window.orderBy("range")), F.min_by("first", "range").over(Window.partitionBy(F.lit(1)))))
     inside = ranges.withColumn("next", F.lead(F.struct("place", "row")).over(Window.partitionBy("range").orderBy("place")))
     linked = inside.join(F.broadcast(after), "range").withColumn("next", F.coalesce("next", "after"))
-    return linked.select(F.col("place.source").alias("source"), "row", "n_chars", F.col("next.row").alias("next_row"), F.col("next.place.source").alias("next_source"))
+    return linked.select(F.col("place.source").alias("source"), F.col("place.doc_id").alias("doc_id"), "row", "n_chars", F.col("next.row").alias("next_row"), F.col("next.place.source").alias("next_source"))
 
 
 def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -128,20 +130,26 @@ def fingerprint_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     source = F.struct(F.xxhash64("_metadata.file_path").alias("file"), F.col("_metadata.row_index").alias("at"))
     docs = read_table(spark, tables_dir, "documents").select(source.alias("source"), "doc_id", F.coalesce("text", F.lit("")).alias("text"))
     links = stored(following(docs).withColumn("quarter", F.floor(F.col("n_chars") / 4).cast("int")), "next-documents")
-    starts = docs.select(F.col("source").alias("next_source"), "text").join(links, "next_source").select("source", "row", "next_row", "n_chars", "quarter", F.expr("left(text, quarter)").alias("start"))
+    texts = docs.select("source", "text")  # both joins deal this out alike, so it is shuffled once
+    before = links.select(F.col("next_source").alias("source"), F.col("source").alias("previous"), "quarter")
+    starts = texts.join(before, "source").select(F.col("previous").alias("source"), F.expr("left(text, quarter)").alias("start"))
     edited = F.concat(F.expr("left(text, cast(n_chars as int) - quarter)"), F.col("start"))
     versions = stored(
-        docs.join(starts, "source").withColumn("edited", edited)
-        .select("row", "next_row", "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), passages(F.col("text")).alias("own"), passages(F.col("edited")).alias("changed")), "passages")
+        texts.join(links, "source").join(starts, "source").withColumn("edited", edited)
+        .select("row", "next_row", "doc_id", "n_chars", F.sha2(F.col("edited").cast("binary"), 256).alias("edited_sha256"), passages(F.col("text")).alias("own"), passages(F.col("edited")).alias("changed"))
+        .withColumn("n_own", F.size("own")).withColumn("n_changed", F.size("changed")), "passages")
 
-    to_edited = versions.select(F.struct("row", F.lit(0).alias("to")).alias("pair"), F.col("own").alias("left"), F.col("changed").alias("right"))
+    pair = lambda to: F.struct("row", F.lit(to).alias("to")).alias("pair")
     own = versions.select(F.col("row").alias("next_row"), F.col("own").alias("right"))
-    to_next = versions.join(own, "next_row").select(F.struct("row", F.lit(1).alias("to")).alias("pair"), F.col("own").alias("left"), "right")
-    pairs = stored(to_edited.unionByName(to_next), "version-pairs")
-    sizes = pairs.select("pair", (F.size("left") + F.size("right")).alias("all"))
-    likeness = F.coalesce(F.try_divide(F.col("all") - F.coalesce("differing", F.lit(0)), F.col("all")), F.lit(1.0))
-    near = sizes.join(differing_passages(pairs), "pair", "left").withColumn("likeness", likeness)
-    both = near.groupBy(F.col("pair.row").alias("row")).agg(
-        F.max(F.when(F.col("pair.to") == 0, F.col("likeness"))).alias("near_edited"), F.max(F.when(F.col("pair.to") == 1, F.col("likeness"))).alias("near_next"))
-    return versions.join(both, "row").select(
+    to_edited = versions.select(pair(0), F.col("own").alias("left"), F.col("changed").alias("right"), ((F.col("n_own") + F.col("n_changed")) * 0.3).alias("expected"))
+    to_next = versions.select("row", "next_row", F.col("own").alias("left")).join(own, "next_row").select(
+        pair(1), "left", "right", (F.size("left") + F.size("right")).cast("double").alias("expected"))
+    differing = differing_passages(to_edited.unionByName(to_next)).groupBy(F.col("pair.row").alias("row")).agg(
+        F.sum(F.when(F.col("pair.to") == 0, F.col("differing"))).alias("from_edited"), F.sum(F.when(F.col("pair.to") == 1, F.col("differing"))).alias("from_next"))
+
+    sizes = versions.select(F.col("row").alias("next_row"), F.col("n_own").alias("n_next"))
+    likeness = lambda other, differ: F.coalesce(F.try_divide(F.col("n_own") + F.col(other) - F.coalesce(differ, F.lit(0)), F.col("n_own") + F.col(other)), F.lit(1.0))
+    near = versions.select("row", "next_row", "n_own", "n_changed").join(sizes, "next_row").join(differing, "row", "left").select(
+        "row", likeness("n_changed", "from_edited").alias("near_edited"), likeness("n_next", "from_next").alias("near_next"))
+    return versions.join(near, "row").select(
         "doc_id", "n_chars", "edited_sha256", fingerprint(F.col("own")).alias("fingerprint"), fingerprint(F.col("changed")).alias("edited_fingerprint"), "near_edited", "near_next")
