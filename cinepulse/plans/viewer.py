@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinepulse import config
-from cinepulse.operators import daily, events, metrics, retention
+from cinepulse.operators import daily, events, metrics, related, retention
 from cinepulse.sources.tables import raw_events
 
 S, E = config.DEFAULT_START.isoformat(), config.DEFAULT_END.isoformat()
@@ -131,6 +131,11 @@ def retention_heatmap(spark: SparkSession, tables_dir: str, as_of=DEFAULT_AS_OF,
     return retention.retention_heatmap(curve, as_of, lookback_days)
 
 
+def related_movies(spark: SparkSession, tables_dir: str, limit: int = 10) -> DataFrame:
+    """For every movie, the other movies that most of its viewers also started."""
+    return related.related_movies(settled_events(spark, tables_dir), limit)
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over tables registered under their names.
 
@@ -200,6 +205,15 @@ SELECT metric_date, CAST(rk AS INTEGER) AS rank, movie_id, views FROM (
 WHERE rk <= 10
 """
 
+RELATED_MOVIES_SQL = f"""
+WITH settled AS ({SETTLED_SQL}),
+v AS (SELECT DISTINCT user_id, movie_id FROM settled WHERE event_type = 'VIEW_STARTED' AND movie_id <> ''),
+c AS (SELECT a.movie_id, b.movie_id AS related_movie_id, count(*) AS viewers
+      FROM v a JOIN v b ON a.user_id = b.user_id AND a.movie_id <> b.movie_id GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY movie_id ORDER BY viewers DESC, related_movie_id) AS rank FROM c)
+SELECT movie_id, CAST(rank AS INTEGER) AS rank, related_movie_id, CAST(viewers AS BIGINT) AS viewers FROM r WHERE rank <= 10
+"""
+
 FIRST_VIEW_COHORTS_SQL = f"""
 WITH settled AS ({SETTLED_SQL})
 SELECT user_id, min(event_date) AS cohort_date FROM settled

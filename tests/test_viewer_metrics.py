@@ -2,6 +2,7 @@ import os
 
 import pytest
 
+from cinepulse.operators import related
 from cinepulse.plans import viewer
 from tests.helpers import assert_same, duck
 
@@ -13,6 +14,7 @@ CASES = [
     ("view_conversion", viewer.view_conversion, viewer.VIEW_CONVERSION_SQL),
     ("movie_views", viewer.movie_views, viewer.MOVIE_VIEWS_SQL),
     ("top_movies", viewer.top_movies, viewer.TOP_MOVIES_SQL),
+    ("related_movies", viewer.related_movies, viewer.RELATED_MOVIES_SQL),
     ("first_view_cohorts", viewer.first_view_cohorts, viewer.FIRST_VIEW_COHORTS_SQL),
     ("user_activity_days", viewer.user_activity_days, viewer.USER_ACTIVITY_DAYS_SQL),
     ("cohort_sizes", viewer.cohort_sizes, viewer.COHORT_SIZES_SQL),
@@ -31,6 +33,12 @@ def test_matches_sql(spark, data_dir, folder, name, job, sql):
     assert_same(job(spark, tables), duck(tables), sql)
 
 
+def test_very_active_viewers_are_split_without_changing_the_counts(spark, data_dir, monkeypatch):
+    monkeypatch.setattr(related, "CELL_MOVIES", 3)
+    tables = os.path.join(data_dir, "sf0.001")
+    assert_same(viewer.related_movies(spark, tables), duck(tables), viewer.RELATED_MOVIES_SQL)
+
+
 def test_approx_dau_within_five_percent(spark, data_dir):
     tables = os.path.join(data_dir, "sf0.01")
     exact = {r[0]: r[1] for r in viewer.dau(spark, tables).collect()}
