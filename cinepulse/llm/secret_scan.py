@@ -118,7 +118,10 @@ def listed(spans: Column) -> Column:
 
 
 def scan_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Secrets of every document: counts by kind, a digest of the spans found by form, and all spans."""
+    """Secrets of every document: counts by kind, a digest of the spans found by form, and all spans.
+
+    Each row has a result of its own, also where ids repeat or are missing. A null or empty text has no secrets.
+    """
     found = read_table(spark, tables_dir, "documents").select("doc_id", secret_spans("text").alias("found"))
     count = lambda kind: F.size(F.filter("found", lambda s: s["kind"] == kind)).cast("long")
     base = F.filter("found", lambda s: s["kind"].isin(*BASE_KINDS))
