@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cinepulse import schemas
 from cinepulse.functions.dates import timestamp_lit
 from cinepulse.operators import daily, retention
 
@@ -52,5 +51,3 @@ def daily_metrics(settled: DataFrame, start, end, computed_at) -> DataFrame:
     curve = retention.retention_curve(bounded, start, end)
     return daily_metrics_from(summary, curve, start, end, computed_at)
 
-
-METRIC_NAMES = schemas.METRIC_NAMES

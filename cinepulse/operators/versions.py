@@ -64,9 +64,3 @@ def serving_metrics(versions: DataFrame) -> DataFrame:
 def serving_cohorts(versions: DataFrame) -> DataFrame:
     return upsert_winners(versions, ["cohort_date", "day_number"],
                           [F.desc("users_returned"), F.desc("cohort_size"), F.desc("retention_rate")])
-
-
-def apply_upsert(current: DataFrame, new_rows: DataFrame, key: list[str]) -> DataFrame:
-    """Insert new keys, overwrite existing ones, leave the rest untouched."""
-    kept = current.join(new_rows.select(*key), key, "left_anti")
-    return kept.unionByName(new_rows.select(*current.columns))

@@ -6,7 +6,7 @@ Schemas are fixed and passed to every reader; nothing is inferred.
 from __future__ import annotations
 
 from pyspark.sql.types import (
-    ArrayType, BinaryType, BooleanType, DateType, DoubleType, IntegerType,
+    ArrayType, BinaryType, DateType, DoubleType, IntegerType,
     LongType, MapType, StringType, StructField, StructType, TimestampType,
 )
 
@@ -177,5 +177,3 @@ DAILY_DOCUMENT = StructType([
     StructField("top_movies", ArrayType(DOCUMENT_TOP_MOVIE)),
     StructField("retention_cohort", ArrayType(DOCUMENT_COHORT)),
 ])
-
-PARSED_POST_FLAG = BooleanType()

@@ -52,8 +52,3 @@ def request_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def metric_samples(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "metric_samples")
-
-
-def stored_aggregates(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
-    """The three versioned aggregate tables by name."""
-    return {name: read_table(spark, tables_dir, name) for name in schemas.AGGREGATE_KEYS}
