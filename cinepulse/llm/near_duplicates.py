@@ -41,6 +41,9 @@ SKETCH_DIFFERENCES = 58
 #: Size classes for each doubling of a set's size. Sets of similarity 0.75 lie at most 10 classes apart.
 SIZE_CLASSES = 24
 
+#: Rounds in which each document is compared with the closest other one only.
+CLOSEST_ROUNDS = 4
+
 #: Shingles hashed at a time.
 CHUNK = 4096
 
@@ -101,14 +104,14 @@ def signatures(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sign, schema)
 
 
-def _alike(a, b):
-    """Whether two sketches differ in few enough bits."""
-    return reduce(lambda x, y: x + y, (F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(SKETCH_BITS // 64))) <= SKETCH_DIFFERENCES
+def _differences(a, b):
+    """In how many bits two sketches differ."""
+    return reduce(lambda x, y: x + y, (F.bit_count(a[k].bitwiseXOR(b[k])) for k in range(SKETCH_BITS // 64)))
 
 
 def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a`` < ``b`` of documents that meet in a node and have similar sketches, and the documents of
-    large nodes, of which not all such pairs are found.
+    """Pairs ``a`` < ``b`` of documents that meet in a node and have similar sketches, with the bits in which those
+    ``differ``, and the documents of large nodes, of which not all such pairs are found.
 
     ``docs`` has a row for each distinct shingle set, with its ``paths`` and ``sketch``. Documents like a large
     node's first member are linked with it and stop there, so a large group of copies is not carried on.
@@ -122,13 +125,15 @@ def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         met = stored(members.join(sizes, "node").join(sketches, "doc_id"), "tree-nodes")
         small, large = met.where(F.col("size") <= SMALL_NODE), met.where(F.col("size") > SMALL_NODE)
         inside = small.groupBy("node").agg(F.sort_array(F.collect_list(F.struct("doc_id", "sketch"))).alias("all"))
-        later = lambda a, k: F.filter(F.slice("all", k + 2, SMALL_NODE), lambda b: _alike(a["sketch"], b["sketch"]))
-        linked = F.flatten(F.transform("all", lambda a, k: F.transform(later(a, k), lambda b: F.struct(a["doc_id"].alias("a"), b["doc_id"].alias("b")))))
+        later = lambda a, k: F.transform(F.slice("all", k + 2, SMALL_NODE), lambda b: F.struct(
+            a["doc_id"].alias("a"), b["doc_id"].alias("b"), _differences(a["sketch"], b["sketch"]).alias("differ")))
+        linked = F.filter(F.flatten(F.transform("all", later)), lambda pair: pair["differ"] <= SKETCH_DIFFERENCES)
         pairs.append(inside.select(F.explode(linked).alias("pair")).select("pair.*"))
         firsts = large.where("doc_id = first").select("node", F.col("first").alias("a"), F.col("sketch").alias("first_sketch"))
-        compared = stored(large.join(firsts, "node").select("doc_id", "tree", "a", _alike(F.col("sketch"), F.col("first_sketch")).alias("alike")), "compared")
-        pairs.append(compared.where("alike").select("a", F.col("doc_id").alias("b")))
-        apart = compared.where("not alike")
+        compared = stored(large.join(firsts, "node").select("doc_id", "tree", "a", _differences(F.col("sketch"), F.col("first_sketch")).alias("differ")), "compared")
+        alike = F.col("differ") <= SKETCH_DIFFERENCES
+        pairs.append(compared.where(alike).select("a", F.col("doc_id").alias("b"), "differ"))
+        apart = compared.where(~alike)
         crowded = large.select("doc_id").distinct() if crowded is None else crowded  # later levels only part these
         if apart.isEmpty():
             break
@@ -213,6 +218,30 @@ def components(links: DataFrame) -> DataFrame:
         links = stored(smaller.union(least.select("id", F.col("least").alias("root"))).distinct(), "links")
 
 
+def join_pairs(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Components (see :func:`components`) of the candidate ``pairs`` that the full sets confirm.
+
+    In each of CLOSEST_ROUNDS rounds, every document is compared with the closest one, by sketch, that it has not
+    been compared with and is not joined with yet. A large group of copies grows together in a few rounds, without
+    comparing all of its pairs. The pairs that are left after that are all compared.
+    """
+    roots, pairs = None, stored(pairs, "pairs-left")
+    for turn in range(CLOSEST_ROUNDS + 1):
+        one = lambda side: pairs.select(F.col(side).alias("doc_id"), F.struct("differ", "a", "b").alias("pair"))
+        closest = one("a").unionByName(one("b")).groupBy("doc_id").agg(F.min("pair").alias("pair")).select("pair.a", "pair.b").distinct()
+        tried = stored(closest if turn < CLOSEST_ROUNDS else pairs.select("a", "b"), "pairs-tried")
+        links = confirmed(tried, sets)
+        roots = components(links if roots is None else links.unionByName(roots.toDF("a", "b")))
+        if turn == CLOSEST_ROUNDS:
+            break
+        root = lambda side: roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
+        apart = F.coalesce("root_a", "a") != F.coalesce("root_b", "b")
+        pairs = stored(pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where(apart).select("a", "b", "differ").join(tried, ["a", "b"], "left_anti"), "pairs-left")
+        if pairs.isEmpty():
+            break
+    return roots
+
+
 def group_near_duplicates(docs: DataFrame) -> DataFrame:
     """For each row of ``docs`` (``doc_id``, ``text``): ``n_shingles``, ``component_id`` and ``kept``.
 
@@ -231,11 +260,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     compared = small_side(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded).distinct(), "compared"), 500_000)
     sets = stored(shingle_sets(docs.join(compared, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingle-sets")
 
-    links = stored(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), sets), "links")
-    roots = components(links)
-    root = lambda side: roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
-    apart = pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
-    roots = components(links.unionByName(confirmed(apart, sets)))
+    roots = join_pairs(pairs, sets)
     parted = stored(parted_pairs(sets.join(small_side(crowded, 500_000), "doc_id", "left_semi"), roots), "parted-pairs")
     roots = components(roots.toDF("a", "b").union(confirmed(parted, sets)))
 
