@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinepulse import config
-from cinepulse.operators import daily, events, metrics, related, retention
+from cinepulse.operators import daily, events, metrics, related, retention, viewings
 from cinepulse.sources.tables import raw_events
 
 S, E = config.DEFAULT_START.isoformat(), config.DEFAULT_END.isoformat()
@@ -136,6 +136,16 @@ def related_movies(spark: SparkSession, tables_dir: str, limit: int = 10) -> Dat
     return related.related_movies(settled_events(spark, tables_dir), limit)
 
 
+def viewing_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every viewing, rebuilt from its events."""
+    return viewings.viewing_sessions(settled_events(spark, tables_dir))
+
+
+def audience_dropoff(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Where viewers stop watching each movie."""
+    return viewings.audience_dropoff(viewing_sessions(spark, tables_dir))
+
+
 # ---------------------------------------------------------------------------
 # The same results in SQL over tables registered under their names.
 
@@ -205,6 +215,23 @@ SELECT metric_date, CAST(rk AS INTEGER) AS rank, movie_id, views FROM (
 WHERE rk <= 10
 """
 
+VIEWING_SESSIONS_SQL = f"""
+SELECT user_id, session_id, movie_id, min("timestamp") FILTER (event_type = 'VIEW_STARTED') AS started_at, max("timestamp") AS last_event_at,
+       count(*) FILTER (event_type = 'VIEW_STARTED') AS starts, count(*) FILTER (event_type = 'VIEW_PAUSED') AS pauses,
+       count(*) FILTER (event_type = 'VIEW_FINISHED') AS finishes, max(progress_seconds) AS progress_seconds,
+       bool_or(event_type = 'VIEW_FINISHED') AS finished, bool_or(event_type = 'LIKED') AS liked
+FROM ({SETTLED_SQL}) s WHERE movie_id <> '' GROUP BY 1, 2, 3 HAVING count(*) FILTER (event_type = 'VIEW_STARTED') > 0
+"""
+
+AUDIENCE_DROPOFF_SQL = f"""
+WITH v AS ({VIEWING_SESSIONS_SQL}), m AS (SELECT DISTINCT movie_id, progress_seconds // 60 AS minute FROM v)
+SELECT m.movie_id, CAST(m.minute AS INTEGER) AS minute, count(*) FILTER (v.progress_seconds // 60 = m.minute) AS stopped,
+       count(*) FILTER (v.progress_seconds // 60 = m.minute AND v.finished) AS finished,
+       count(*) FILTER (v.progress_seconds // 60 >= m.minute) AS reached,
+       count(*) FILTER (v.progress_seconds // 60 >= m.minute) / count(*) AS share
+FROM m JOIN v ON v.movie_id = m.movie_id GROUP BY 1, 2
+"""
+
 RELATED_MOVIES_SQL = f"""
 WITH settled AS ({SETTLED_SQL}),
 v AS (SELECT DISTINCT user_id, movie_id FROM settled WHERE event_type = 'VIEW_STARTED' AND movie_id <> ''),

@@ -14,6 +14,8 @@ CASES = [
     ("view_conversion", viewer.view_conversion, viewer.VIEW_CONVERSION_SQL),
     ("movie_views", viewer.movie_views, viewer.MOVIE_VIEWS_SQL),
     ("top_movies", viewer.top_movies, viewer.TOP_MOVIES_SQL),
+    ("viewing_sessions", viewer.viewing_sessions, viewer.VIEWING_SESSIONS_SQL),
+    ("audience_dropoff", viewer.audience_dropoff, viewer.AUDIENCE_DROPOFF_SQL),
     ("related_movies", viewer.related_movies, viewer.RELATED_MOVIES_SQL),
     ("first_view_cohorts", viewer.first_view_cohorts, viewer.FIRST_VIEW_COHORTS_SQL),
     ("user_activity_days", viewer.user_activity_days, viewer.USER_ACTIVITY_DAYS_SQL),
