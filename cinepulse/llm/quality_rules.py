@@ -20,8 +20,8 @@ SYMBOLS = "[#*$%&|<>]"
 #: space, characters outside ASCII (by their bytes beyond the first) and the rest, which is mostly small letters.
 CHARACTER_CLASSES = ("[A-Z]", "[0-9]", "[.,;:!?'\"()-]")
 
-#: Punctuation at either end of a word, where words are joined by single blanks.
-AROUND_WORDS = r"""(?<![^ ])[.,;:!?'"()-]++|[.,;:!?'"()-]++(?![^ ])"""
+#: The blank between two words, and the punctuation on both sides of it.
+BETWEEN_WORDS = r"""[.,;:!?'"()-]*+ [.,;:!?'"()-]*+"""
 
 #: Words of the second histogram; a last bin takes all others.
 COMMON_WORDS = 30
@@ -89,7 +89,8 @@ def with_measures(docs: DataFrame) -> DataFrame:
 
 def plain_words(words: Column) -> Column:
     """Words in lower case without the punctuation around them; those that are nothing else are empty."""
-    return F.split(F.regexp_replace(F.lower(F.array_join(words, " ")), AROUND_WORDS, ""), " ")
+    around = F.lit(" ")
+    return let(F.split(F.lower(F.concat(around, F.array_join(words, " "), around)), BETWEEN_WORDS), lambda x: F.slice(x, F.lit(2), F.greatest(F.lit(0), F.size(x) - 2)))
 
 
 def word_references(docs: DataFrame) -> DataFrame:
@@ -129,7 +130,7 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     classes = let(sizes, lambda s: F.concat(s, F.array(F.greatest(F.lit(0), F.length(text) - F.aggregate(s, F.lit(0), lambda a, x: a + x)))))
     common = F.filter(plain_words(F.col("__words")), lambda w: (F.octet_length(w) <= F.col("longest")) & F.array_contains(known, w))  # most words are longer
     usual = lambda words: F.concat(
-        F.transform(known, lambda c: F.size(F.filter(words, lambda w: w == c))), F.array(F.col("n_words").cast("int") - F.size(words)))
+        F.transform(known, lambda c: F.size(words) - F.size(F.array_remove(words, c))), F.array(F.col("n_words").cast("int") - F.size(words)))
     measured = stored(
         with_measures(docs).join(references, "language", "left")
         .withColumn("characters", classes)
