@@ -49,15 +49,19 @@ def numbered(rows: DataFrame, group: Sequence[str], order: Sequence[str], into:
 
 
 def with_row_key(rows: DataFrame, into: str) -> DataFrame:
-    """Add a number for each row that stays the same when ``rows`` are read again, whatever the columns hold.
+    """Add a number for each row that stays the same when ``rows`` are read again, in order of ``doc_id``.
 
-    It comes from the row's place in its file. Rows that aren't simply read from files are stored first.
+    It comes from the id and the row's place in its file, so rows that repeat an id have different numbers. Those
+    without an id, or with one that is negative or has over 42 bits, come last. Rows that aren't simply read from
+    files are stored first.
     """
     try:
         rows.select("_metadata.row_index")
     except AnalysisException:
         rows = stored(rows, "rows")
-    return rows.withColumn(into, F.xxhash64("_metadata.file_path", "_metadata.row_index"))
+    place, doc_id = F.xxhash64("_metadata.file_path", "_metadata.row_index"), F.col("doc_id").cast("long")
+    numbered_id = F.shiftleft(doc_id, 20).bitwiseOR(place.bitwiseAND((1 << 20) - 1))
+    return rows.withColumn(into, F.when(doc_id.between(0, (1 << 42) - 1), numbered_id).otherwise(place.bitwiseAND((1 << 62) - 1).bitwiseOR(1 << 62)))
 
 
 def small_side(rows: DataFrame, most_rows: int = 100_000) -> DataFrame:
