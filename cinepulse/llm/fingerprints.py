@@ -1,9 +1,8 @@
 """Fingerprints that tell how much two texts differ, and in which passages.
 
 A text is a set of passages: its lines, cut further after words that the words around them choose, so that
-an edit moves no cut but those beside it. Its fingerprint is an
-invertible Bloom lookup table of their digests. Subtracting two tables cancels what the texts share, and
-peeling lists the rest. Tables are as large as the expected difference asks for, and larger ones are tried where
+an edit moves no cut but those beside it. Its fingerprint is an invertible Bloom lookup table of their digests.
+Subtracting two tables cancels what the texts share, and peeling finds the rest. Tables are as large as the expected difference asks for, and larger ones are tried where
 that was not enough.
 """
 
@@ -25,20 +24,21 @@ AROUND = 3
 #: A table has three parts, and each digest lies in one cell of each. Cells of a part in a fingerprint:
 PART_CELLS = 8
 
-#: Cells of a part for each digest that is expected to differ. Peeling nearly always succeeds from 0.41 on.
-CELLS_FOR_EACH = 0.55
+#: Cells of a part for each digest that is expected to differ. Peeling can succeed from 0.41 on, but takes more rounds
+#: the fuller the cells are, and each round reads all cells that are left.
+CELLS_FOR_EACH = 1.0
 
-#: Each peeling round takes the digests that lie alone in a cell of one part.
-ROUNDS = 12
+#: Each peeling round takes the digests that lie alone in a cell of one part. Of 1,000 pairs, about 5 need more.
+ROUNDS = 7
 
 
 def passages(text: Column) -> Column:
     """Digests of a text's different passages, whose words are joined by single blanks; none for null."""
     bound = lambda value, use: F.transform(F.array(value), use)[0]  # evaluates the value once
-    near = range(-AROUND, AROUND + 1)
+    near = [k for k in range(-AROUND, AROUND + 1) if k]
 
     def marked(words: Column, hashes: Column) -> Column:
-        ends = lambda k: F.get(hashes, k) == F.least(*[F.get(hashes, k + j) for j in near])
+        ends = lambda k: reduce(Column.__and__, [F.coalesce(F.get(hashes, k) <= F.get(hashes, k + j), F.lit(True)) for j in near])
         return F.array_join(F.transform(words, lambda w, k: F.when(ends(k), F.concat(w, F.lit("\n"))).otherwise(w)), " ")
 
     words = F.regexp_extract_all(F.coalesce(text, F.lit("")), F.lit(r"[^\s]++|\n"), 0)
@@ -52,39 +52,48 @@ def cell(digest: Column, part: int, cells: Column, attempt: int = 0) -> Column:
 
 
 def fingerprint(digests: Column) -> Column:
-    """The table as text: for each cell the number of its digests and their exclusive or, in hexadecimal."""
-    cells = F.lit(PART_CELLS)
+    """The table as text: for each cell the number of its digests and their exclusive or, in hexadecimal.
 
-    def entry(number: Column) -> Column:
-        part = F.floor(number / PART_CELLS)
-        here = F.filter(digests, lambda d: part * cells + F.pmod(F.xxhash64(d, part.cast("int"), F.lit(0)), cells) == number)
-        return F.transform(F.array(here), lambda h: F.concat(F.hex(F.size(h)), F.lit("."), F.hex(F.aggregate(h, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d.cast("long"))))))[0]
+    Digests are hashed once: each becomes a number whose high half has a bit for each of its cells.
+    """
+    place = lambda d, part: F.call_function("shiftleft", F.lit(1).cast("long"), (cell(d, part, F.lit(PART_CELLS)) + 32).cast("int"))
+    placed = lambda d: reduce(Column.bitwiseOR, [place(d, part) for part in range(3)], d.cast("long").bitwiseAND((1 << 32) - 1))
+    both = lambda here: F.shiftright(F.shiftleft(F.aggregate(here, F.lit(0).cast("long"), lambda a, d: a.bitwiseXOR(d)), 32), 32)
+
+    def table(numbers: Column) -> Column:
+        bits = F.array(*[F.lit(1 << 32 + k) for k in range(3 * PART_CELLS)])
+        here = F.transform(bits, lambda bit: F.filter(numbers, lambda d: d.bitwiseAND(bit) != 0))
+        return F.array_join(F.transform(here, lambda h: F.concat(F.hex(F.size(h)), F.lit("."), F.hex(both(h)))), " ")
 
-    return F.array_join(F.transform(F.sequence(F.lit(0), F.lit(3 * PART_CELLS - 1)), entry), " ")
+    return F.transform(F.array(F.transform(digests, placed)), table)[0]
 
 
 def _peeled(pairs: DataFrame, attempt: int) -> DataFrame:
     """Subtract and peel the tables of ``left`` and ``right`` for each ``pair``: ``differing`` digests, and how many
-    cells are ``unresolved``. ``pairs`` are partitioned by pair, so all rounds run within one stage."""
+    cells are ``unresolved``. ``pairs`` are partitioned by pair, so all rounds run within one stage.
+
+    The place -1 stands for what was found: its ``n`` counts the digests taken so far.
+    """
     cells = F.greatest(F.lit(PART_CELLS), F.ceil(F.col("expected") * CELLS_FOR_EACH * 2**attempt).cast("int"))
     signed = lambda side, n: F.transform(side, lambda d: F.struct(d.alias("digest"), F.lit(n).alias("n")))
-    entry = lambda at, n, digest, check: F.struct(at.cast("long").alias("at"), n.alias("n"), digest.alias("digest"), check.alias("check"))
+    entry = lambda at, n, digest, check: F.struct(at.cast("long").alias("at"), n.cast("long").alias("n"), digest.alias("digest"), check.alias("check"))
     check = lambda digest: F.xxhash64(digest, F.lit("check"))
     table = (
         pairs.withColumn("cells", cells).select("pair", "cells", F.explode(F.concat(signed("left", 1), signed("right", -1))).alias("d"))
         .select("pair", "cells", F.explode(F.array(*[entry(cell(F.col("d.digest"), p, F.col("cells"), attempt), F.col("d.n"), F.col("d.digest"), check(F.col("d.digest"))) for p in range(3)])).alias("e"))
     )
     for turn in range(ROUNDS + 1):
-        sums = table.groupBy("pair", "cells", "e.at", F.when(F.col("e.at") < 0, F.col("e.digest")).alias("found")).agg(
+        sums = table.groupBy("pair", "cells", "e.at").agg(
             F.sum("e.n").alias("n"), F.bit_xor("e.digest").alias("digest"), F.bit_xor("e.check").alias("check")).where("n <> 0 or digest <> 0")
         if turn == ROUNDS:
             break
         part, n, digest = turn % 3, F.col("n"), F.col("digest")
-        alone = (F.floor(F.col("at") / F.col("cells")) == part) & (F.abs(n) == 1) & (F.col("check") == check(digest))
+        alone = (F.col("at") >= part * F.col("cells")) & (F.col("at") < (part + 1) * F.col("cells")) & (F.abs(n) == 1) & (F.col("check") == check(digest))
         taken = [entry(cell(digest, p, F.col("cells"), attempt), -n, digest, F.col("check")) for p in range(3) if p != part]
-        rows = F.when(alone, F.array(entry(F.lit(-1), n, digest, F.col("check")), *taken)).otherwise(F.array(entry(F.col("at"), n, digest, F.col("check"))))
+        found = entry(F.lit(-1), F.lit(1), F.lit(0), F.lit(0).cast("long"))
+        rows = F.when(alone, F.array(found, *taken)).otherwise(F.array(entry(F.col("at"), n, digest, F.col("check"))))
         table = sums.select("pair", "cells", F.explode(rows).alias("e"))
-    return sums.groupBy("pair").agg(F.count("found").alias("differing"), F.count(F.when(F.col("at") >= 0, 1)).alias("unresolved"))
+    return sums.groupBy("pair").agg(F.sum(F.when(F.col("at") < 0, F.col("n")).otherwise(0)).alias("differing"), F.count_if(F.col("at") >= 0).alias("unresolved"))
 
 
 def differing_passages(pairs: DataFrame) -> DataFrame:
@@ -100,7 +109,7 @@ def differing_passages(pairs: DataFrame) -> DataFrame:
         failed = peeled.where("unresolved > 0").select("pair")
         if failed.isEmpty():
             return reduce(DataFrame.union, done)
-        left = pairs.join(small_side(failed), "pair")
+        left = pairs.join(small_side(failed), "pair", "left_semi")
 
 
 def following(docs: DataFrame) -> DataFrame:
