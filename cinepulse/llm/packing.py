@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinepulse.llm.spread import numbered, stored
-from cinepulse.llm.token_ids import encoder, tokenizer_file
+from cinepulse.llm.token_ids import encoder, portions, tokenizer_file
 from cinepulse.sources.tables import read_table
 
 SEQUENCE_LENGTH = 1024
@@ -30,9 +30,6 @@ LENGTH_BINS = 256
 #: Stop adding patterns once the linear program is within this share of its optimum.
 GAP = 0.002
 
-#: Documents encoded at a time in a task.
-BATCH = 256
-
 PIECES = "doc_id long, start long, length long, doc_tokens long, ids_crc32 long"
 
 
@@ -47,9 +44,8 @@ def token_pieces(docs: DataFrame, tokenizer: str, length: int = SEQUENCE_LENGTH,
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         end, step = np.array([end_id], "<u4").tobytes(), 4 * length
         for batch in batches:
-            for k in range(0, batch.num_rows, BATCH):
-                rows = batch.slice(k, BATCH)
-                raw = [x + end for x in encoder(tokenizer).encode(rows.column(1).to_pylist())]
+            for rows in portions(batch, 1):
+                raw = [x + end for x in encoder(tokenizer).encode(rows.column(1))]
                 pieces = [(d, s // 4, len(x) // 4, x[s : s + step]) for d, x in zip(rows.column(0).to_pylist(), raw, strict=True) for s in range(0, len(x), step)]
                 docs_, starts, totals, ids = zip(*pieces, strict=True)
                 columns = [pa.array(docs_, pa.int64()), pa.array(starts, pa.int64()), pa.array([len(x) // 4 for x in ids], pa.int64()), pa.array(totals, pa.int64()), pa.array(map(zlib.crc32, ids), pa.int64())]

@@ -23,13 +23,13 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from cinepulse.llm.token_ids import encoder, tokenizer_file
+from cinepulse.llm.token_ids import encoder, portions, tokenizer_file
 from cinepulse.session import run_folder
 from cinepulse.sources.tables import read_table
 
 END_OF_TEXT = 2
 
-#: Documents encoded or read at a time in a task.
+#: Documents read at a time in a task.
 BATCH = 256
 
 #: Stands for a null document id in the files.
@@ -51,9 +51,8 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer: str, end_id: int
         store, path = fs.FileSystem.from_uri(folder)
         out = None
         for batch in batches:
-            for k in range(0, batch.num_rows, BATCH):
-                rows = batch.slice(k, BATCH)
-                texts = [np.frombuffer(x, "<u4") for x in encode.encode(rows.column(1).to_pylist())]
+            for rows in portions(batch, 1):
+                texts = [np.frombuffer(x, "<u4") for x in encode.encode(rows.column(1))]
                 if out is None:
                     out = [store.open_output_stream(f"{path}/{name}.{kind}") for kind in ("tokens", "ends", "docs")]
                 ends = n_tokens + np.cumsum([len(x) + 1 for x in texts], dtype="<u8")
