@@ -11,19 +11,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, StringType, StructField, StructType
 
+from cinepulse import schemas
 from cinepulse.operators import events, retention, store
 
 FIRST_STARTS = StructType([StructField("user_id", StringType()), StructField("cohort_date", DateType())])
 
+#: The events of up to so many users are picked out before they are settled; for more, everyone's are.
+FEW_USERS = 100_000
+
+#: Events settled in one task, however many there are in all.
+EVENTS_PER_TASK = 200_000
+
 
 def read_first_starts(spark: SparkSession, folder: str) -> DataFrame:
     """``user_id`` and ``cohort_date`` of everyone who ever started a movie."""
     return store.read_or_empty(spark, folder, FIRST_STARTS)
 
 
+def find_first_starts(raw: DataFrame) -> DataFrame:
+    """Each user's first start among the events, which are dealt to as many tasks as their number needs."""
+    dealt = raw.repartition(raw.count() // EVENTS_PER_TASK + 1, *schemas.EVENT_KEY)
+    return retention.first_view_cohorts(events.dedupe_events(dealt))
+
+
 def build_first_starts(raw: DataFrame, folder: str) -> None:
     """Write the table anew from all events."""
-    store.append(retention.first_view_cohorts(events.dedupe_events(raw)), folder, "cohort_date", ["user_id"])
+    store.append(find_first_starts(raw), folder, "cohort_date", ["user_id"])
 
 
 def user_days(rows: DataFrame) -> DataFrame:
@@ -54,11 +67,13 @@ def find_moves(raw: DataFrame, changed: DataFrame, folder: str) -> DataFrame:
     )
     known = store.materialise(known)
     lost = known.where("lost").select("user_id")
-    if lost.isEmpty():
+    losers = lost.limit(FEW_USERS + 1).count()
+    if not losers:
         found = known.withColumn("cohort_date", F.least("old_cohort_date", "new_start"))
     else:
-        rebuilt = retention.first_view_cohorts(events.dedupe_events(raw.join(lost, "user_id", "left_semi")))
-        found = known.join(rebuilt, "user_id", "left").withColumn(
+        # Events are never dealt by user: one user can have a large share of them.
+        theirs = raw.join(F.broadcast(lost), "user_id", "left_semi") if losers <= FEW_USERS else raw
+        found = known.join(find_first_starts(theirs), "user_id", "left").withColumn(
             "cohort_date", F.when(F.col("lost"), F.col("cohort_date")).otherwise(F.least("old_cohort_date", "new_start")))
     twice = F.coalesce(F.col("dates") > 1, F.lit(False))
     moved = found.withColumn("twice", twice).where(F.col("twice") | ~F.col("cohort_date").eqNullSafe(F.col("old_cohort_date")))

@@ -159,6 +159,12 @@ def test_first_starts_follow_arrivals_newer_copies_and_purges(spark, scratch):
     assert spark_rows(first_starts.read_first_starts(spark, f"{scratch}/firsts")) == stored
 
 
+def test_first_starts_are_the_same_in_many_tasks_and_with_everyone_looked_up(spark, scratch, monkeypatch):
+    monkeypatch.setattr(first_starts, "EVENTS_PER_TASK", 1)
+    monkeypatch.setattr(first_starts, "FEW_USERS", 0)
+    test_first_starts_follow_arrivals_newer_copies_and_purges(spark, scratch)
+
+
 def test_one_day_from_stored_first_starts_equals_one_from_all_history(spark, data_dir, scratch):
     tables, day = os.path.join(data_dir, "sf0.001"), D(2025, 3, 5)
     first_starts.build_first_starts(recompute.raw_events(spark, tables), f"{scratch}/firsts")
