@@ -8,9 +8,9 @@ is copied per evaluation step:
 
 * instant look-ups ("latest sample at or before t, at most 5 minutes old")
   give each sample the grid steps between it and the next sample;
-* increases union the samples with one marker row per series and step and read
-  first/last/count over a ``rangeBetween`` frame of the trailing range, after a
-  running, reset-adjusted total has turned the counter into a monotone series.
+* increases give each sample the grid steps whose trailing range it begins or
+  ends, after a running, reset-adjusted total has turned the counter into a
+  monotone series. What lies between the two is not read again for each step.
 """
 
 from __future__ import annotations
@@ -95,66 +95,58 @@ def as_of(keyed: DataFrame, start, end, step_seconds: int, lookback_seconds: int
     )
 
 
-def _markers(keyed: DataFrame, start, end, step_seconds: int, range_seconds: int, block_start: Column, block_end: Column) -> DataFrame:
-    """One row per series and grid step that can see a sample of the series."""
-    s0 = _micros(timestamp_lit(start))
-    e0 = _micros(timestamp_lit(end))
-    step = F.lit(step_seconds * MICROS)
-    spans = keyed.groupBy("series_key", "_block").agg(
-        F.first("metric").alias("metric"), F.first("labels").alias("labels"),
-        F.min(_micros(F.col("ts"))).alias("_lo"), F.max(_micros(F.col("ts"))).alias("_hi"))
-    first_k = F.greatest(F.ceil((F.greatest("_lo", block_start) - s0) / step), F.lit(0)).cast("bigint")
-    last_k = F.floor((F.least(F.col("_hi") + F.lit(range_seconds * MICROS), e0, block_end) - s0) / step).cast("bigint")
-    return (
-        spans.withColumn("_first_k", first_k).withColumn("_last_k", last_k)
-        .where(F.col("_last_k") >= F.col("_first_k"))
-        .select("series_key", "_block", "metric", "labels",
-                F.explode(F.sequence("_first_k", "_last_k")).alias("_k"))
-        .select("series_key", "_block", "metric", "labels", (s0 + F.col("_k") * step).alias("_t"))
-    )
-
-
 def increase(keyed: DataFrame, start, end, step_seconds: int, range_seconds: int) -> DataFrame:
     """Reset-aware, extrapolated increase of each counter series over ``[t - range, t]``.
 
-    No row where the range holds fewer than two samples.
+    No row where the range holds fewer than two samples. A sample is the range's last one at the steps from its own
+    time until the next sample, and the first one at the steps whose range starts after the sample before it.
     """
     keyed, block_start, block_end = _in_blocks(_visible(keyed, start, end, range_seconds), range_seconds)
     w = Window.partitionBy("series_key", "_block").orderBy("ts")
     prev = F.lag("value").over(w)
     step_inc = F.when(prev.isNull(), F.lit(0.0)).when(F.col("value") >= prev, F.col("value") - prev) \
         .otherwise(F.col("value"))
-    samples = (
-        keyed.withColumn("_inc", step_inc)
-        .withColumn("_cum", F.sum("_inc").over(w.rowsBetween(Window.unboundedPreceding, 0)))
-        .select("series_key", "_block", _micros(F.col("ts")).alias("_t"), F.col("value").alias("_v"), "_cum",
-                F.lit(0).alias("_is_marker"))
+    next_value = F.expr("lead(value) IGNORE NULLS OVER (PARTITION BY series_key, _block ORDER BY ts)")
+    at = _micros(F.col("ts"))
+    samples = keyed.select(
+        "series_key", "_block", "metric", "labels", at.alias("_at"), F.row_number().over(w).alias("_n"), step_inc.alias("_inc"),
+        F.coalesce("value", next_value).alias("_v"), F.lag(at).over(w).alias("_before"), F.lead(at).over(w).alias("_after"), "ts",
+    ).withColumn("_cum", F.sum("_inc").over(w.rowsBetween(Window.unboundedPreceding, 0)))
+    s0, e0 = _micros(timestamp_lit(start)), _micros(timestamp_lit(end))
+    step, reach = F.lit(step_seconds * MICROS), F.lit(range_seconds * MICROS)
+
+    until = F.col("_at") + reach
+    first_k = lambda since: F.greatest(F.ceil((F.greatest(since, block_start) - s0) / step), F.lit(0)).cast("bigint")
+    last_k = lambda last: F.floor((F.least(last, e0, block_end) - s0) / step).cast("bigint")
+    samples = samples.withColumns({
+        "_ends_from": first_k(F.col("_at")), "_ends_to": last_k(F.least(until, F.col("_after") - 1)),
+        "_begins_from": first_k(F.greatest("_at", F.col("_before") + reach + 1)), "_begins_to": last_k(until),
+    })
+
+    def steps(name: str, is_last: bool) -> Column:
+        found = F.transform(F.sequence(f"{name}_from", f"{name}_to"), lambda k: F.struct(k.alias("k"), F.lit(is_last).alias("is_last")))
+        return F.when(F.col(f"{name}_from") <= F.col(f"{name}_to"), found).otherwise(F.array().cast("array<struct<k:bigint,is_last:boolean>>"))
+
+    ends = F.concat(steps("_ends", True), steps("_begins", False))
+    by_step = Window.partitionBy("series_key", "_block").orderBy("_k", "_is_last")
+    looked = (
+        samples.withColumn("_end", F.explode(ends)).withColumn("_k", F.col("_end.k")).withColumn("_is_last", F.col("_end.is_last"))
+        .select("series_key", "metric", "labels", "_is_last", (s0 + F.col("_k") * step).alias("_t"),
+                F.col("_at").alias("last_t"), F.col("_cum").alias("last_cum"), F.col("_n").alias("last_n"),
+                F.lag(F.struct("_at", "_cum", "_n", "_v")).over(by_step).alias("_first"))
+        .where("_is_last").withColumn("n", F.col("last_n") - F.col("_first._n") + 1).where("n >= 2")
+        .withColumns({"first_t": F.col("_first._at"), "first_cum": F.col("_first._cum"), "first_v": F.col("_first._v")})
     )
-    marks = _markers(keyed, start, end, step_seconds, range_seconds, block_start, block_end).select(
-        "series_key", "_block", "_t", F.lit(None).cast("double").alias("_v"), F.lit(None).cast("double").alias("_cum"),
-        F.lit(1).alias("_is_marker"), "metric", "labels")
-    rows = samples.withColumn("metric", F.lit(None).cast("string")) \
-        .withColumn("labels", F.lit(None).cast("map<string,string>")).unionByName(marks)
-    frame = Window.partitionBy("series_key", "_block").orderBy("_t").rangeBetween(-range_seconds * MICROS, 0)
-    sample_t = F.when(F.col("_is_marker") == 0, F.col("_t"))
-    looked = rows.select(
-        "series_key", "metric", "labels", "_t", "_is_marker",
-        F.count(sample_t).over(frame).alias("n"),
-        F.first(sample_t, ignorenulls=True).over(frame).alias("first_t"),
-        F.last(sample_t, ignorenulls=True).over(frame).alias("last_t"),
-        F.first("_v", ignorenulls=True).over(frame).alias("first_v"),
-        F.first("_cum", ignorenulls=True).over(frame).alias("first_cum"),
-        F.last("_cum", ignorenulls=True).over(frame).alias("last_cum"),
-    ).where((F.col("_is_marker") == 1) & (F.col("n") >= 2))
-    delta = F.col("last_cum") - F.col("first_cum")
-    span = (F.col("last_t") - F.col("first_t")) / F.lit(float(MICROS))
-    gap = span / (F.col("n") - 1)
-    head0 = (F.col("first_t") - (F.col("_t") - F.lit(range_seconds * MICROS))) / F.lit(float(MICROS))
-    tail0 = (F.col("_t") - F.col("last_t")) / F.lit(float(MICROS))
-    head1 = F.when(head0 >= gap * 1.1, gap / 2).otherwise(head0)
-    tail1 = F.when(tail0 >= gap * 1.1, gap / 2).otherwise(tail0)
-    head = F.when(delta > 0, F.least(head1, span * F.col("first_v") / delta)).otherwise(head1)
-    value = delta * (span + head + tail1) / span
+    # Each quantity is a column of its own: written as one expression, they repeat each other many times over.
+    seconds = lambda micros: micros / F.lit(float(MICROS))
+    looked = looked.withColumns({
+        "delta": F.col("last_cum") - F.col("first_cum"), "span": seconds(F.col("last_t") - F.col("first_t")),
+        "head": seconds(F.col("first_t") - (F.col("_t") - reach)), "tail": seconds(F.col("_t") - F.col("last_t")),
+    }).withColumn("gap", F.col("span") / (F.col("n") - 1))
+    near = lambda c: F.when(F.col(c) >= F.col("gap") * 1.1, F.col("gap") / 2).otherwise(F.col(c))
+    looked = looked.withColumns({"head": near("head"), "tail": near("tail")})
+    head = F.when(F.col("delta") > 0, F.least("head", F.col("span") * F.col("first_v") / F.col("delta"))).otherwise(F.col("head"))
+    value = F.col("delta") * (F.col("span") + head + F.col("tail")) / F.col("span")
     return looked.select("series_key", "metric", "labels", F.timestamp_micros("_t").alias("ts"),
                          value.alias("value"))
 

@@ -33,6 +33,13 @@ def test_counter_increase_with_reset(spark):
     assert tsq.rate(keyed, at, at, 5, 60).collect()[0]["value"] == pytest.approx(0.65625)
 
 
+def test_increases_do_not_read_the_whole_range_again_for_each_step(spark, capsys):
+    keyed = tsq.series(_samples(spark, "c", {"a": "1"}, [(0, 10), (5, 20)]))
+    tsq.increase(keyed, T0, T0 + dt.timedelta(seconds=20), 5, 20).explain()
+    plan = capsys.readouterr().out
+    assert "RowFrame" in plan and "RangeFrame" not in plan
+
+
 def test_histogram_quantiles(spark):
     counts = [0, 0, 0, 10, 40, 70, 90, 96, 98, 98, 98, 100]
     les = ["0.005", "0.01", "0.025", "0.05", "0.1", "0.25", "0.5", "1.0", "2.5", "5.0", "10.0", "+Inf"]
