@@ -3,8 +3,8 @@
 Candidates come from a similarity join by chosen paths: in each of several independent trees, a document
 follows its own minwise tokens from node to node, so that similar documents tend to meet. Small nodes are
 compared in full; large ones compare everyone with one member, and those unlike it branch on. What this leaves
-apart among the documents of large nodes is found by an exact join on their rarest shingles. All links are confirmed
-on the full shingle sets before they count.
+apart among the documents that are in large nodes of many trees is found by an exact join on their rarest shingles.
+All links are confirmed on the full shingle sets before they count.
 """
 
 from __future__ import annotations
@@ -24,8 +24,11 @@ from cinepulse.sources.tables import read_table
 WORDS = 5
 LEAST_PERCENT = 75
 
-#: At a similarity of 0.75, a pair misses each other's first node in all trees once in 16 million times.
-TREES = 12
+TREES = 16
+
+#: Documents whose first nodes are small in so many trees need no other search. At a similarity of 0.75, a pair
+#: misses each other's first node in all of these once in 16 million times.
+ENOUGH_TREES = 12
 
 #: Minwise tokens that lead to a node of each level.
 LEVELS = (1, 2, 3, 5, 8, 16)
@@ -38,6 +41,9 @@ SMALL_NODE = 32
 SKETCH_BITS = 256
 SKETCH_DIFFERENCES = 58
 
+#: Rows of ids that are sent to every task, where the other side of a join has long rows.
+MOST_SENT = 500_000
+
 #: Size classes for each doubling of a set's size. Sets of similarity 0.75 lie at most 10 classes apart.
 SIZE_CLASSES = 24
 
@@ -107,8 +113,8 @@ def _alike(a, b):
 
 
 def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Pairs ``a`` < ``b`` of documents that meet in a node and have similar sketches, and the documents of
-    large nodes, of which not all such pairs are found.
+    """Pairs ``a`` < ``b`` of documents that meet in a node and have similar sketches, and the documents whose
+    first nodes are large in so many trees that not all such pairs are found.
 
     ``docs`` has a row for each distinct shingle set, with its ``paths`` and ``sketch``. Documents like a large
     node's first member are linked with it and stop there, so a large group of copies is not carried on.
@@ -129,11 +135,12 @@ def candidates(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
         compared = stored(large.join(firsts, "node").select("doc_id", "tree", "a", _alike(F.col("sketch"), F.col("first_sketch")).alias("alike")), "compared")
         pairs.append(compared.where("alike").select("a", F.col("doc_id").alias("b")))
         apart = compared.where("not alike")
-        crowded = large.select("doc_id").distinct() if crowded is None else crowded  # later levels only part these
+        if crowded is None:  # later levels only part these
+            crowded = large.groupBy("doc_id").agg(F.count(F.lit(1)).alias("trees")).where(F.col("trees") > TREES - ENOUGH_TREES).select("doc_id")
         if apart.isEmpty():
             break
         paths = docs.select("doc_id", "paths")
-        nodes = apart.select("doc_id", "tree").join(paths, "doc_id").select("doc_id", "tree", F.col("paths")[F.col("tree")].alias("path"))
+        nodes = small_side(apart.select("doc_id", "tree"), MOST_SENT).join(paths, "doc_id").select("doc_id", "tree", F.col("paths")[F.col("tree")].alias("path"))
     return reduce(DataFrame.union, pairs).where("a < b").distinct(), crowded
 
 
@@ -152,12 +159,13 @@ def confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs whose full sets share at least LEAST_PERCENT of their union.
 
     Many documents are paired with the first of their group, so the sets of ``b`` are attached first and travel
-    to that of ``a``, which is not copied.
+    to that of ``a``, which is not copied. Sets of documents without a pair stay where they are if pairs are few.
     """
+    pairs = small_side(stored(pairs, "unconfirmed"), MOST_SENT)
     first = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     second = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
-    both = pairs.join(second, "b").join(first, "a").withColumn("shared", shared)
+    both = pairs.join(second, "b").join(first.join(pairs.select("a").distinct(), "a", "left_semi"), "a").withColumn("shared", shared)
     return both.where(100 * F.col("shared") >= LEAST_PERCENT * (F.size("of_a") + F.size("of_b") - F.col("shared"))).select("a", "b")
 
 
@@ -228,7 +236,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     classes = stored(classes, "distinct-sets")
     pairs, crowded = candidates(classes.select("first.*"))
     pairs, crowded = stored(pairs, "candidate-pairs"), stored(crowded, "crowded")
-    compared = small_side(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded).distinct(), "compared"), 500_000)
+    compared = small_side(stored(pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).union(crowded).distinct(), "compared"), MOST_SENT)
     sets = stored(shingle_sets(docs.join(compared, "doc_id", "left_semi")).dropDuplicates(["doc_id"]), "shingle-sets")
 
     links = stored(confirmed(pairs.groupBy("b").agg(F.min("a").alias("a")), sets), "links")
@@ -236,7 +244,7 @@ def group_near_duplicates(docs: DataFrame) -> DataFrame:
     root = lambda side: roots.select(F.col("id").alias(side), F.col("root").alias(f"root_{side}"))
     apart = pairs.join(root("a"), "a", "left").join(root("b"), "b", "left").where(F.coalesce("root_a", "a") != F.coalesce("root_b", "b")).select("a", "b")
     roots = components(links.unionByName(confirmed(apart, sets)))
-    parted = stored(parted_pairs(sets.join(small_side(crowded, 500_000), "doc_id", "left_semi"), roots), "parted-pairs")
+    parted = parted_pairs(sets.join(small_side(crowded, MOST_SENT), "doc_id", "left_semi"), roots)
     roots = components(roots.toDF("a", "b").union(confirmed(parted, sets)))
 
     joined = (
